@@ -312,14 +312,10 @@ def ingest_bundles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream-ingest the landed files, rebuild every table and publish if the checks pass."""
-    from carestar.plans.refresh import refresh
+    from carestar.plans.refresh import ingest_and_refresh
     from carestar.session import new_work_dir
-    from carestar.streaming.ingest import bronze_rows, file_rows_stream, ingest_new_files
 
-    root = new_work_dir(spark, "refresh")
-    ingest_new_files(file_rows_stream(spark, data_dir, FILE_TABLE_GLOB), f"{root}/bronze",
-                     f"{root}/_checkpoints/bronze")
-    return refresh(spark, bronze_rows(spark, f"{root}/bronze"), root)
+    return ingest_and_refresh(spark, data_dir, new_work_dir(spark, "refresh"), glob=FILE_TABLE_GLOB)
 
 
 def incremental_batch_loads(spark: SparkSession, data_dir: str) -> DataFrame:

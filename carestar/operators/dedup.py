@@ -19,8 +19,7 @@ def first_version(df: DataFrame, key: str, order: list[Column], max_rows: int =
     """
     repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_versions"))
                 .where(F.col("_versions") > 1).select(key))
-    repeated = repeated.checkpoint(eager=True)
-    n_repeated = repeated.count()
+    n_repeated = repeated.limit(max_rows + 1).count()
     side = F.broadcast(repeated) if n_repeated <= max_rows else repeated
     single = df.join(side, key, "left_anti")
     if n_repeated == 0:
@@ -29,3 +28,17 @@ def first_version(df: DataFrame, key: str, order: list[Column], max_rows: int =
     w = Window.partitionBy(key).orderBy(*order)
     picked = multi.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
     return single.unionByName(picked)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks (default: the cluster's cores).
+
+    Inputs written as one large row group are read by a single task; a
+    round-robin repartition lets the expensive per-row work that follows (JSON
+    parsing) use every core.  Inputs that already have enough partitions are
+    left alone, so large scans pay no extra shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from carestar.functions.text import percent_decode
 from carestar.operators.joins import checked_broadcast
-from carestar.plans.refresh import refresh
+from carestar.plans.refresh import ingest_and_refresh
 from carestar.sources.bronze import loaded_files
-from carestar.streaming.ingest import bronze_rows, file_rows_stream, ingest_new_files
 
 RESULT_SCHEMA = ("batch int, new_files bigint, new_records bigint, total_files bigint, total_records bigint, "
                  "published boolean")
@@ -39,10 +38,9 @@ def load_in_batches(spark: SparkSession, file_rows: DataFrame, batches: DataFram
     for b in present:
         (planned.where(F.col("batch") == b).drop("batch")
          .write.mode("append").parquet(feed))
-        ingest_new_files(file_rows_stream(spark, feed), f"{root}/bronze", f"{root}/_checkpoints/bronze")
-        bronze = bronze_rows(spark, f"{root}/bronze")
-        stats = bronze.agg(F.count(F.lit(1)).alias("files"), F.sum("record_count").alias("records")).first()
-        run = refresh(spark, bronze, root).select("published").first()
+        run = ingest_and_refresh(spark, feed, root).select("files_in_bronze", "records_in_bronze",
+                                                           "published").first()
+        stats = {"files": run["files_in_bronze"], "records": run["records_in_bronze"]}
         files_now, records_now = stats["files"], stats["records"] or 0
         results.append((b, files_now - total_files, records_now - total_records, files_now, records_now,
                         bool(run["published"])))

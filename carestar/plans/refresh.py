@@ -9,34 +9,18 @@ the previously published version readable and unchanged.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.plans import quality
-from carestar.plans.warehouse import Warehouse
+from carestar.plans.warehouse import GOLD_TABLES, SILVER_TABLES, Warehouse
 from carestar.session import configure
 from carestar.streaming.ingest import bronze_rows, file_rows_stream, ingest_new_files
 
-SILVER_TABLES = {
-    "silver_patient": "patient", "silver_encounter": "encounter", "silver_condition": "condition",
-    "silver_procedure": "procedure", "silver_immunization": "immunization",
-    "silver_medication_request": "medication_request", "silver_observation": "observation",
-    "silver_observation_component": "observation_component", "silver_claim": "claim",
-    "silver_practitioner": "practitioner", "silver_organization": "organization", "silver_location": "location",
-}
-GOLD_TABLES = {
-    "gold_dim_patient": "dim_patient", "gold_fact_encounter": "fact_encounter",
-    "gold_fact_condition": "fact_condition", "gold_fact_medication": "fact_medication",
-    "gold_fact_procedure": "fact_procedure", "gold_fact_immunization": "fact_immunization",
-    "gold_fact_vitals": "fact_vitals", "gold_fact_claim": "fact_claim",
-    "gold_dim_organization": "dim_organization", "gold_pipeline_records": "records_per_type",
-    "gold_pipeline_loads": "loads_per_minute",
-}
-
 POINTER = "_published"
-
-RUN_SCHEMA_EXTRA = ["failed_fail_rules", "published"]
+BRONZE_POINTER = "_bronze"
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
@@ -44,6 +28,13 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _build_all(wh: Warehouse, names: list[str], threads: int = 8) -> None:
+    """Store tables concurrently; each is one Spark job, and shared inputs are built once."""
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        for f in [pool.submit(wh.table, name) for name in names]:
+            f.result()
+
+
 def published_version(spark: SparkSession, root: str) -> str | None:
     """Folder of the currently published version under ``root``, if any."""
     try:
@@ -77,36 +68,51 @@ def refresh(spark: SparkSession, bronze: DataFrame, root: str) -> DataFrame:
     configure(spark)
     version = f"{root}/versions/{uuid.uuid4().hex}"
     wh = Warehouse(spark, bronze=bronze, root=version)
-    wh.entries  # written once, partitioned by resource type
-    failed = [f"{r['rule']}" for r in quality.fail_rules(wh).where(~F.col("passed")).select("rule").collect()]
+    wh.entries
+    _build_all(wh, ["silver_practitioner", "silver_organization", "silver_location"])
+    failed = [r["rule"] for r in quality.fail_rules(wh).where(~F.col("passed")).select("rule").collect()]
     failed_text = ",".join(sorted(failed))
-    counts = quality.warn_rules(wh)
-    _write(counts, f"{version}/warn_rule_counts")
-    if failed:
-        recon = quality.reconciliation(wh)
-        recon = _write(recon, f"{version}/reconciliation")
-        passed = False
-    else:
-        for table, attr in SILVER_TABLES.items():
-            setattr_cached(wh, attr, _write(getattr(wh, attr), f"{version}/{table}"))
+    passed = False
+    if not failed:
+        _build_all(wh, SILVER_TABLES)
+        _build_all(wh, GOLD_TABLES)
         q = _write(quality.quarantine(wh), f"{version}/quarantine")
-        for table, attr in GOLD_TABLES.items():
-            _write(getattr(wh, attr), f"{version}/{table}")
-        recon = _write(quality.reconciliation(wh, q), f"{version}/reconciliation")
-        gate = quality.publication_gate(recon)
-        passed = gate.where(~F.col("passed")).limit(1).count() == 0
+    else:
+        q = None
+    _write(quality.warn_rules(wh), f"{version}/warn_rule_counts")
+    recon = _write(quality.reconciliation(wh, q), f"{version}/reconciliation")
+    if not failed:
+        passed = quality.publication_gate(recon).where(~F.col("passed")).limit(1).count() == 0
         if passed:
             _publish(spark, root, version)
     return recon.select(*quality.RECONCILIATION_COUNTS, F.lit(failed_text).alias("failed_fail_rules"),
                         F.lit(passed).alias("published"))
 
 
-def setattr_cached(wh: Warehouse, attr: str, df: DataFrame) -> None:
-    """Make later steps read the stored table instead of recomputing it."""
-    wh.__dict__[attr] = df
-
-
-def ingest_and_refresh(spark: SparkSession, feed_dir: str, root: str) -> DataFrame:
-    """Load new file rows from ``feed_dir`` into the bronze under ``root``, then refresh."""
-    ingest_new_files(file_rows_stream(spark, feed_dir), f"{root}/bronze", f"{root}/_checkpoints/bronze")
-    return refresh(spark, bronze_rows(spark, f"{root}/bronze"), root)
+def _current_bronze(spark: SparkSession, root: str, full: bool) -> str:
+    """The bronze generation folder under ``root``; a full refresh starts a new one."""
+    if not full:
+        try:
+            row = spark.read.text(f"{root}/{BRONZE_POINTER}").first()
+            if row:
+                return row[0]
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+    generation = f"{root}/bronze/{uuid.uuid4().hex}"
+    spark.createDataFrame([(generation,)], "value string").coalesce(1).write.mode("overwrite").text(
+        f"{root}/{BRONZE_POINTER}")
+    return generation
+
+
+def ingest_and_refresh(spark: SparkSession, feed_dir: str, root: str, full: bool = False,
+                       glob: str = "*.parquet") -> DataFrame:
+    """Load new file rows from ``feed_dir`` into bronze, then refresh every table.
+
+    Bronze and its stream checkpoint live together in one generation folder.
+    ``full=True`` starts a new generation: bronze is rebuilt from everything in
+    the feed now, and the previous generation is left as it was.
+    """
+    generation = _current_bronze(spark, root, full)
+    ingest_new_files(file_rows_stream(spark, feed_dir, glob), f"{generation}/table", f"{generation}/_checkpoint")
+    return refresh(spark, bronze_rows(spark, f"{generation}/table"), root)

@@ -1,160 +1,149 @@
-"""The layered tables of one data set, built once per session and reused.
-
-Bronze (the parsed files) and entries (one row per record, laid out by
-resource type) are written once to the shared work folder; every later
-table is a plan over the stored entries, so JSON is parsed only once and a
-typed table reads only its own partition folder.
+"""The layered tables of one data set, each stored once and then reused.
+
+Bronze (the parsed files), entries (one row per record, laid out by
+resource type) and every typed silver and gold table are written to the
+work folder the first time a job needs them, the way materialized views are
+refreshed.  JSON is parsed once, a typed table reads only its own partition
+of entries, and later jobs read small flat tables.  Tables without a common
+dependency can be built concurrently from several threads.
 """
 
 from __future__ import annotations
 
 import hashlib
-from functools import cached_property
+import threading
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from carestar.operators.dedup import spread
 from carestar.plans import gold, silver
 from carestar.plans.entries import explode_entries
 from carestar.session import configure, new_work_dir
 from carestar.sources.bronze import loaded_files, parse_bundles
 from carestar.sources.files import FILE_TABLES, read_file_rows, read_table, table_path
 
+# How each stored table is built from the others.
+BUILDERS: dict[str, Callable[["Warehouse"], DataFrame]] = {
+    "silver_practitioner": lambda w: silver.silver_practitioner(w.entries),
+    "silver_organization": lambda w: silver.silver_organization(w.entries),
+    "silver_location": lambda w: silver.silver_location(w.entries),
+    "silver_patient": lambda w: silver.silver_patient(w.entries),
+    "silver_encounter": lambda w: silver.silver_encounter(w.entries, w.practitioner, w.organization, w.location),
+    "silver_condition": lambda w: silver.silver_condition(w.entries),
+    "silver_procedure": lambda w: silver.silver_procedure(w.entries),
+    "silver_immunization": lambda w: silver.silver_immunization(w.entries),
+    "silver_medication_request": lambda w: silver.silver_medication_request(w.entries),
+    "silver_observation": lambda w: silver.silver_observation(w.entries),
+    "silver_observation_component": lambda w: silver.silver_observation_component(w.entries),
+    "silver_claim": lambda w: silver.silver_claim(w.entries),
+    "gold_dim_patient": lambda w: gold.gold_dim_patient(w.patient),
+    "gold_fact_encounter": lambda w: gold.gold_fact_encounter(w.encounter, w.claim),
+    "gold_fact_condition": lambda w: gold.gold_fact_condition(w.condition),
+    "gold_fact_medication": lambda w: gold.gold_fact_medication(w.medication_request),
+    "gold_fact_procedure": lambda w: gold.gold_fact_procedure(w.procedure),
+    "gold_fact_immunization": lambda w: gold.gold_fact_immunization(w.immunization),
+    "gold_fact_vitals": lambda w: gold.gold_fact_vitals(w.observation, w.observation_component),
+    "gold_fact_claim": lambda w: gold.gold_fact_claim(w.claim),
+    "gold_dim_organization": lambda w: gold.gold_dim_organization(w.organization),
+    "gold_pipeline_records": lambda w: gold.gold_records_per_type(w.entries),
+    "gold_pipeline_loads": lambda w: gold.gold_loads_per_minute(w.bronze),
+}
+
+SILVER_TABLES = [n for n in BUILDERS if n.startswith("silver_")]
+GOLD_TABLES = [n for n in BUILDERS if n.startswith("gold_")]
+
+# Typed silver table of each resource type.
+TYPED_TABLES = silver.TYPED_TABLES
+
 
 class Warehouse:
-    """All layers of the pipeline over one set of landed file rows.
+    """All layers of the pipeline over one set of landed files.
 
-    ``file_rows`` holds ``file_path, file_name, file_size, file_modified,
-    raw_text``; ``bronze`` may be given instead when a stream already loaded
-    the files.
+    Give ``file_rows`` (``file_path, file_name, file_size, file_modified,
+    raw_text``, every version seen) or a ``bronze`` already loaded by the
+    stream.  Tables are stored under ``root``.
     """
 
     def __init__(self, spark: SparkSession, file_rows: DataFrame | None = None,
                  bronze: DataFrame | None = None, root: str | None = None):
         self.spark = configure(spark)
         self._file_rows = file_rows
-        self._bronze_in = bronze
         self.root = root or new_work_dir(spark, "warehouse")
-
-    # ---- stored layers -------------------------------------------------
-    @cached_property
-    def bronze(self) -> DataFrame:
-        """One row per loaded file: raw text, parsed bundle, envelope fields, ingest time."""
-        if self._bronze_in is not None:
-            return self._bronze_in
-        path = f"{self.root}/bronze"
-        parse_bundles(loaded_files(self._file_rows)).write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
-    @cached_property
-    def entries(self) -> DataFrame:
-        """Entries written once, partitioned by resource type."""
-        path = f"{self.root}/entries"
-        (explode_entries(self.bronze).write.mode("overwrite")
-         .partitionBy("resource_type").parquet(path))
-        return self.spark.read.parquet(path)
-
-    # ---- silver ----------------------------------------------------------
-    @cached_property
-    def practitioner(self) -> DataFrame:
-        return silver.silver_practitioner(self.entries)
-
-    @cached_property
-    def organization(self) -> DataFrame:
-        return silver.silver_organization(self.entries)
-
-    @cached_property
-    def location(self) -> DataFrame:
-        return silver.silver_location(self.entries)
-
-    @cached_property
-    def patient(self) -> DataFrame:
-        return silver.silver_patient(self.entries)
-
-    @cached_property
-    def encounter(self) -> DataFrame:
-        return silver.silver_encounter(self.entries, self.practitioner, self.organization, self.location)
-
-    @cached_property
-    def condition(self) -> DataFrame:
-        return silver.silver_condition(self.entries)
-
-    @cached_property
-    def procedure(self) -> DataFrame:
-        return silver.silver_procedure(self.entries)
-
-    @cached_property
-    def immunization(self) -> DataFrame:
-        return silver.silver_immunization(self.entries)
-
-    @cached_property
-    def medication_request(self) -> DataFrame:
-        return silver.silver_medication_request(self.entries)
-
-    @cached_property
-    def observation(self) -> DataFrame:
-        return silver.silver_observation(self.entries)
-
-    @cached_property
-    def observation_component(self) -> DataFrame:
-        return silver.silver_observation_component(self.entries)
-
-    @cached_property
-    def claim(self) -> DataFrame:
-        return silver.silver_claim(self.entries)
+        self._tables: dict[str, DataFrame] = {}
+        self._locks: dict[str, threading.Lock] = {}
+        self._guard = threading.Lock()
+        if bronze is not None:
+            self._tables["bronze"] = bronze
+
+    def _lock(self, name: str) -> threading.Lock:
+        with self._guard:
+            return self._locks.setdefault(name, threading.Lock())
+
+    def _stored(self, name: str, build: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
+        with self._lock(name):
+            if name not in self._tables:
+                path = f"{self.root}/{name}"
+                writer = build().write.mode("overwrite")
+                if partition_by:
+                    writer = writer.partitionBy(partition_by)
+                writer.parquet(path)
+                self._tables[name] = self.spark.read.parquet(path)
+            return self._tables[name]
+
+    def table(self, name: str) -> DataFrame:
+        """A stored table by name (``silver_patient``, ``gold_fact_claim`` ...), built on first use."""
+        if name == "bronze":
+            return self.bronze
+        if name == "entries":
+            return self.entries
+        return self._stored(name, lambda: BUILDERS[name](self))
 
     def typed(self, resource_type: str) -> DataFrame:
         """The typed silver table of a resource type."""
-        attr = {"MedicationRequest": "medication_request"}.get(resource_type, resource_type.lower())
-        return getattr(self, attr)
-
-    # ---- gold ------------------------------------------------------------
-    @cached_property
-    def dim_patient(self) -> DataFrame:
-        return gold.gold_dim_patient(self.patient)
-
-    @cached_property
-    def fact_encounter(self) -> DataFrame:
-        return gold.gold_fact_encounter(self.encounter, self.claim)
-
-    @cached_property
-    def fact_condition(self) -> DataFrame:
-        return gold.gold_fact_condition(self.condition)
-
-    @cached_property
-    def fact_medication(self) -> DataFrame:
-        return gold.gold_fact_medication(self.medication_request)
-
-    @cached_property
-    def fact_procedure(self) -> DataFrame:
-        return gold.gold_fact_procedure(self.procedure)
-
-    @cached_property
-    def fact_immunization(self) -> DataFrame:
-        return gold.gold_fact_immunization(self.immunization)
+        return self.table(TYPED_TABLES[resource_type])
 
-    @cached_property
-    def fact_vitals(self) -> DataFrame:
-        return gold.gold_fact_vitals(self.observation, self.observation_component)
-
-    @cached_property
-    def fact_claim(self) -> DataFrame:
-        return gold.gold_fact_claim(self.claim)
-
-    @cached_property
-    def dim_organization(self) -> DataFrame:
-        return gold.gold_dim_organization(self.organization)
-
-    @cached_property
-    def records_per_type(self) -> DataFrame:
-        return gold.gold_records_per_type(self.entries)
+    # ---- bronze and entries -----------------------------------------------------
+    @property
+    def bronze(self) -> DataFrame:
+        """One row per loaded file: raw text, parsed bundle, envelope fields, ingest time."""
+        return self._stored("bronze", lambda: parse_bundles(spread(loaded_files(self._file_rows))))
 
-    @cached_property
-    def loads_per_minute(self) -> DataFrame:
-        return gold.gold_loads_per_minute(self.bronze)
+    @property
+    def entries(self) -> DataFrame:
+        """One row per record, partitioned by resource type."""
+        return self._stored("entries", lambda: explode_entries(self.bronze), partition_by="resource_type")
+
+    # ---- silver -----------------------------------------------------------------
+    practitioner = property(lambda self: self.table("silver_practitioner"))
+    organization = property(lambda self: self.table("silver_organization"))
+    location = property(lambda self: self.table("silver_location"))
+    patient = property(lambda self: self.table("silver_patient"))
+    encounter = property(lambda self: self.table("silver_encounter"))
+    condition = property(lambda self: self.table("silver_condition"))
+    procedure = property(lambda self: self.table("silver_procedure"))
+    immunization = property(lambda self: self.table("silver_immunization"))
+    medication_request = property(lambda self: self.table("silver_medication_request"))
+    observation = property(lambda self: self.table("silver_observation"))
+    observation_component = property(lambda self: self.table("silver_observation_component"))
+    claim = property(lambda self: self.table("silver_claim"))
+
+    # ---- gold -------------------------------------------------------------------
+    dim_patient = property(lambda self: self.table("gold_dim_patient"))
+    fact_encounter = property(lambda self: self.table("gold_fact_encounter"))
+    fact_condition = property(lambda self: self.table("gold_fact_condition"))
+    fact_medication = property(lambda self: self.table("gold_fact_medication"))
+    fact_procedure = property(lambda self: self.table("gold_fact_procedure"))
+    fact_immunization = property(lambda self: self.table("gold_fact_immunization"))
+    fact_vitals = property(lambda self: self.table("gold_fact_vitals"))
+    fact_claim = property(lambda self: self.table("gold_fact_claim"))
+    dim_organization = property(lambda self: self.table("gold_dim_organization"))
+    records_per_type = property(lambda self: self.table("gold_pipeline_records"))
+    loads_per_minute = property(lambda self: self.table("gold_pipeline_loads"))
 
 
 _OPEN: dict[tuple[str, str, str], Warehouse] = {}
+_OPEN_GUARD = threading.Lock()
 
 
 def _fingerprint(spark: SparkSession, data_dir: str) -> str:
@@ -168,20 +157,18 @@ def _fingerprint(spark: SparkSession, data_dir: str) -> str:
 def open_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """The warehouse over the file-row tables of ``data_dir``, shared within a session.
 
-    A session reuses stored bronze and entries for as long as the input tables
-    are unchanged.
+    A session reuses stored tables for as long as the input tables are unchanged.
     """
     configure(spark)
     key = (spark.sparkContext.applicationId, data_dir, _fingerprint(spark, data_dir))
-    wh = _OPEN.get(key)
-    if wh is None:
-        wh = Warehouse(spark, file_rows=read_file_rows(spark, data_dir))
-        _OPEN[key] = wh
+    with _OPEN_GUARD:
+        wh = _OPEN.get(key)
+        if wh is None:
+            wh = Warehouse(spark, file_rows=read_file_rows(spark, data_dir))
+            _OPEN[key] = wh
     return wh
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table of ``data_dir`` other than the file rows."""
     return read_table(spark, data_dir, name)
-
-
-__all__ = ["Warehouse", "open_warehouse", "read_input", "F"]

@@ -14,6 +14,9 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Records of many shapes shred poorly: writing whole variants is several
+    # times faster, and the typed tables read their few paths just as fast.
+    "spark.sql.variant.writeShredding.enabled": "false",
 }
 
 

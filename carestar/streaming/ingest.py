@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from carestar.operators.dedup import spread
 from carestar.operators.joins import checked_broadcast
 from carestar.session import configure
 from carestar.sources.bronze import loaded_files, parse_bundles
@@ -76,7 +77,7 @@ def _append_batch(bronze_dir: str):
             seen = earlier.join(paths, "file_path", "left_semi")
             fresh = fresh.join(seen, "file_path", "left_anti")
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        parsed = parse_bundles(fresh, ingest_ts=F.lit(now).cast("timestamp"))
+        parsed = parse_bundles(spread(fresh), ingest_ts=F.lit(now).cast("timestamp"))
         out = f"{bronze_dir}/load_id={batch_id}"
         parsed.write.mode("overwrite").parquet(out)
         stats = spark.read.parquet(out).agg(F.count(F.lit(1)).alias("files"),
