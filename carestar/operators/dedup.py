@@ -19,7 +19,8 @@ def first_version(df: DataFrame, key: str, order: list[Column], max_rows: int =
     """
     repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_versions"))
                 .where(F.col("_versions") > 1).select(key))
-    n_repeated = repeated.limit(max_rows + 1).count()
+    repeated = repeated.checkpoint(eager=True)  # computed once, then counted and joined
+    n_repeated = repeated.count()
     side = F.broadcast(repeated) if n_repeated <= max_rows else repeated
     single = df.join(side, key, "left_anti")
     if n_repeated == 0:

@@ -10,7 +10,6 @@ dependency can be built concurrently from several threads.
 
 from __future__ import annotations
 
-import hashlib
 import threading
 from collections.abc import Callable
 
@@ -21,7 +20,7 @@ from carestar.plans import gold, silver
 from carestar.plans.entries import explode_entries
 from carestar.session import configure, new_work_dir
 from carestar.sources.bronze import loaded_files, parse_bundles
-from carestar.sources.files import FILE_TABLES, read_file_rows, read_table, table_path
+from carestar.sources.files import read_file_rows, read_table
 
 # How each stored table is built from the others.
 BUILDERS: dict[str, Callable[["Warehouse"], DataFrame]] = {
@@ -107,7 +106,7 @@ class Warehouse:
     @property
     def bronze(self) -> DataFrame:
         """One row per loaded file: raw text, parsed bundle, envelope fields, ingest time."""
-        return self._stored("bronze", lambda: parse_bundles(spread(loaded_files(self._file_rows))))
+        return self._stored("bronze", lambda: parse_bundles(loaded_files(spread(self._file_rows))))
 
     @property
     def entries(self) -> DataFrame:
@@ -142,25 +141,19 @@ class Warehouse:
     loads_per_minute = property(lambda self: self.table("gold_pipeline_loads"))
 
 
-_OPEN: dict[tuple[str, str, str], Warehouse] = {}
+_OPEN: dict[tuple[str, str], Warehouse] = {}
 _OPEN_GUARD = threading.Lock()
 
 
-def _fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """Identity of the input tables: their files' paths, sizes and modification times."""
-    paths = [table_path(data_dir, t) for t in FILE_TABLES]
-    listing = (spark.read.format("binaryFile").load(paths)
-               .select("path", "length", "modificationTime").orderBy("path").collect())
-    return hashlib.sha256(repr([tuple(r) for r in listing]).encode()).hexdigest()
-
-
 def open_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """The warehouse over the file-row tables of ``data_dir``, shared within a session.
 
-    A session reuses stored tables for as long as the input tables are unchanged.
+    The tables of a ``data_dir`` are treated as one immutable snapshot for the
+    life of the session (landed files are write-once); for changing inputs,
+    build a :class:`Warehouse` over the new rows, or use the streaming refresh.
     """
     configure(spark)
-    key = (spark.sparkContext.applicationId, data_dir, _fingerprint(spark, data_dir))
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
     with _OPEN_GUARD:
         wh = _OPEN.get(key)
         if wh is None:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FILE_COLUMNS = ["file_path", "file_name", "file_size", "file_modified", "raw_text"]
+FILE_ROW_SCHEMA = "file_path string, file_name string, file_size bigint, file_modified timestamp, raw_text string"
 
 # The two tables holding landed file rows: patient bundles and the shared directory.
 FILE_TABLES = ("bundle_files", "directory_files")
@@ -26,8 +27,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_file_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file version from the file-row tables of ``data_dir``."""
-    frames = [read_table(spark, data_dir, t).select(*FILE_COLUMNS) for t in FILE_TABLES]
-    return frames[0].unionByName(frames[1])
+    paths = [table_path(data_dir, t) for t in FILE_TABLES]
+    # the schema is known, so no file footer is read while planning
+    return spark.read.schema(FILE_ROW_SCHEMA).parquet(*paths)
 
 
 def scan_whole_files(spark: SparkSession, landing_dir: str, glob: str = "*.json") -> DataFrame:

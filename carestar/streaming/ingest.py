@@ -20,11 +20,10 @@ from carestar.operators.dedup import spread
 from carestar.operators.joins import checked_broadcast
 from carestar.session import configure
 from carestar.sources.bronze import loaded_files, parse_bundles
-from carestar.sources.files import FILE_COLUMNS
+from carestar.sources.files import FILE_COLUMNS, FILE_ROW_SCHEMA
 
 log = logging.getLogger(__name__)
 
-FILE_ROW_SCHEMA = "file_path string, file_name string, file_size bigint, file_modified timestamp, raw_text string"
 
 BRONZE_OUTPUT = ["file_path", "file_name", "file_size", "file_modified", "bundle_resource_type", "bundle_type",
                  "record_count", "is_valid_bundle"]
@@ -67,7 +66,7 @@ def read_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame | None:
 def _append_batch(bronze_dir: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = loaded_files(batch)
+        fresh = loaded_files(spread(batch))
         existing = read_bronze(spark, bronze_dir)
         if existing is not None:
             # Look the batch's paths up in bronze: the batch is small and is broadcast,
@@ -77,7 +76,7 @@ def _append_batch(bronze_dir: str):
             seen = earlier.join(paths, "file_path", "left_semi")
             fresh = fresh.join(seen, "file_path", "left_anti")
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        parsed = parse_bundles(spread(fresh), ingest_ts=F.lit(now).cast("timestamp"))
+        parsed = parse_bundles(fresh, ingest_ts=F.lit(now).cast("timestamp"))
         out = f"{bronze_dir}/load_id={batch_id}"
         parsed.write.mode("overwrite").parquet(out)
         stats = spark.read.parquet(out).agg(F.count(F.lit(1)).alias("files"),
