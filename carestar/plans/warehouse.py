@@ -111,7 +111,11 @@ class Warehouse:
     @property
     def entries(self) -> DataFrame:
         """One row per record, partitioned by resource type."""
-        return self._stored("entries", lambda: explode_entries(self.bronze), partition_by="resource_type")
+        # Rebalance by type before writing: the planner splits the large types and
+        # merges the small ones into files of the advisory size, instead of every
+        # task writing one small file per type.
+        return self._stored("entries", lambda: explode_entries(self.bronze).hint("rebalance", "resource_type"),
+                            partition_by="resource_type")
 
     # ---- silver -----------------------------------------------------------------
     practitioner = property(lambda self: self.table("silver_practitioner"))

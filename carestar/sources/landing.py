@@ -149,3 +149,31 @@ def copy_files(plan: DataFrame, target_dir: str, files_per_task: int = 20) -> Da
                                               pa.array(sizes, pa.int64())], ["name", "action", "bytes"])
 
     return todo.repartition(parts).mapInArrow(write, "name string, action string, bytes long")
+
+
+class IncompleteLanding(RuntimeError):
+    """Planned files are missing from the landing folder after a copy."""
+
+
+def land_batch(spark: SparkSession, manifest: DataFrame, batches: DataFrame, batch: int, landing_dir: str,
+               files_per_task: int = 20) -> DataFrame:
+    """Copy one planned batch into ``landing_dir`` and verify it.
+
+    Files already there with the source size are skipped; a file there with
+    another size is replaced; the rest are copied byte for byte on executors.
+    Raises :class:`IncompleteLanding` when a planned file is still absent.
+    Returns ``action, files`` counts of the run.
+    """
+    planned = batch_files(manifest, batches, batch)
+
+    def landed() -> DataFrame:
+        listing = list_source(spark, landing_dir)
+        return listing.select(F.col("object_name").alias("name"), F.col("object_size").alias("size"))
+
+    plan = plan_copy(planned, landed()).checkpoint(eager=True)
+    copy_files(plan, landing_dir, files_per_task).write.format("noop").mode("overwrite").save()
+    missing = missing_after_copy(planned, landed())
+    if missing.limit(1).count():
+        names = [r["name"] for r in missing.limit(20).collect()]
+        raise IncompleteLanding(f"batch {batch}: {missing.count()} planned files missing, e.g. {names}")
+    return plan.groupBy("action").agg(F.count(F.lit(1)).alias("files"))

@@ -84,3 +84,19 @@ def test_copy_plan_and_copy(spark, scratch):
     assert {r["action"] for r in again.collect()} == {"skipped"}
     there = landing.list_source(spark, target).selectExpr("object_name as name")
     assert landing.missing_after_copy(planned, there).count() == 0
+
+
+def test_land_batch_copies_verifies_and_reports(spark, scratch):
+    src, target = f"{scratch}/source", f"{scratch}/landing"
+    os.makedirs(src)
+    os.makedirs(target)
+    for i in range(5):
+        with open(f"{src}/P{i}_Q_{i}.json", "wb") as fh:
+            fh.write(b"{}" * (i + 1))
+    manifest = landing.file_manifest(landing.list_source(spark, src))
+    batches = landing.assign_batches(manifest, 2, 1)
+    first = {r["action"]: r["files"] for r in landing.land_batch(spark, manifest, batches, 1, target).collect()}
+    assert first == {"copied": 2}
+    again = {r["action"]: r["files"] for r in landing.land_batch(spark, manifest, batches, 1, target).collect()}
+    assert again == {"skipped": 2}
+    assert sorted(os.listdir(target)) == sorted(r["name"] for r in batches.where("batch = 1").collect())
