@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import duckdb
 import pytest
@@ -45,10 +46,12 @@ def _duck(data_dir, sql):
     return cols, [tuple(_norm(v) for v in r) for r in rel.fetchall()]
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_job_matches_reference_sql(spark, data_root, scale, name):
     data_dir = f"{data_root}/{scale}"
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {scale} tables")
     cols, expected = _duck(data_dir, STATEMENTS[name])
     df = getattr(jobs, name)(spark, data_dir)
     assert df.columns == cols
