@@ -326,7 +326,10 @@ def incremental_batch_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
     manifest = file_manifest(spark, data_dir)
     batches = landing.assign_batches(manifest)
-    return load_in_batches(spark, read_file_rows(spark, data_dir), batches, new_work_dir(spark, "batches"))
+    # files in no planned batch (re-delivered copies) land after the last planned batch
+    unplanned = 2 + landing.DEFAULT_LATER_BATCHES
+    return load_in_batches(spark, read_file_rows(spark, data_dir), batches, new_work_dir(spark, "batches"),
+                           unplanned_batch=unplanned)
 
 
 def profile_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
