@@ -279,6 +279,15 @@ patient_measures = _report(measures.patient_measures)
 visit_measures = _report(measures.visit_measures)
 condition_measures = _report(measures.condition_measures)
 treatment_measures = _report(measures.treatment_measures)
+vital_measures = _report(measures.vital_measures)
+claim_measures = _report(measures.claim_measures)
+load_measures = _report(measures.load_measures)
+
+
+def gate_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality measures of the gate: quarantined issues, duplicate ids, records lost."""
+    wh = open_warehouse(spark, data_dir)
+    return measures.gate_measures(wh, quality.reconciliation(wh))
 
 
 def quality_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,3 +142,24 @@ def treatment_measures(wh) -> DataFrame:
     procs = one_row(wh.fact_procedure, ["procedures_done"])
     vacc = one_row(wh.fact_immunization, ["vaccines_given"])
     return meds.crossJoin(procs).crossJoin(vacc)
+
+
+def vital_measures(wh) -> DataFrame:
+    """Readings and their average; the average is blank when readings of several measures are mixed."""
+    return one_row(wh.fact_vitals, ["readings", "average_value"])
+
+
+def claim_measures(wh) -> DataFrame:
+    return one_row(wh.fact_claim, ["claim_amount_usd", "claims"])
+
+
+def load_measures(wh) -> DataFrame:
+    records = one_row(wh.records_per_type, ["records_loaded"])
+    files = one_row(wh.loads_per_minute, ["files_loaded"])
+    return records.crossJoin(files)
+
+
+def gate_measures(wh, recon: DataFrame) -> DataFrame:
+    """Quarantined issues, duplicate ids and records lost in flattening, from the reconciliation row."""
+    return recon.select("quarantined_issues", F.col("duplicate_resource_ids").alias("duplicate_ids"),
+                        F.col("typed_rows_missing").alias("records_lost"))

@@ -38,8 +38,7 @@ def scan_whole_files(spark: SparkSession, landing_dir: str, glob: str = "*.json"
     Zero-byte files and names starting with ``_`` or ``.`` are skipped by the
     file source.
     """
-    df = (spark.read.option("wholetext", True).option("pathGlobFilter", glob)
-          .text(landing_dir))
+    df = spark.read.option("pathGlobFilter", glob).text(landing_dir, wholetext=True)
     return df.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("file_name"),

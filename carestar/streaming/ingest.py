@@ -41,10 +41,10 @@ def file_rows_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
 def landed_files_stream(spark: SparkSession, landing_dir: str, glob: str = "*.json",
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of whole JSON files arriving in a landing folder, with their metadata."""
-    reader = spark.readStream.option("wholetext", True).option("pathGlobFilter", glob)
+    reader = spark.readStream.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.text(landing_dir)
+    df = reader.text(landing_dir, wholetext=True)
     return df.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("file_name"),

@@ -70,3 +70,24 @@ def test_second_route_counts_match_entries(spark):
     second = scan_json_records(wh.bronze)
     assert rows_of(second.groupBy("file_name").count(), "file_name", "count") == [("a_b_1.json", 2)]
     assert second.count() == wh.entries.count()
+
+
+def test_landing_folder_scan_gives_the_same_rows(spark, scratch):
+    import os
+
+    from carestar.sources.files import scan_whole_files
+    from carestar.sources.records import scan_json_folder
+
+    texts = {"A_B_1.json": bundle([fhir.patient("p1"), fhir.encounter("e1", "p1")]),
+             "Jürg_C_2.json": bundle([fhir.patient("p2")]), "bad_x_3.json": "{nope"}
+    for name, text in texts.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    rows = scan_whole_files(spark, scratch)
+    assert sorted(r["file_name"] for r in rows.collect()) == sorted(texts), rows.collect()
+    wh = Warehouse(spark, file_rows=rows)
+    assert rows_of(wh.entries.groupBy("file_name").count(), "file_name", "count") == [
+        ("A_B_1.json", 2), ("Jürg_C_2.json", 1)]
+    folder = scan_json_folder(spark, scratch)
+    assert rows_of(folder.groupBy("file_name").count(), "file_name", "count") == [
+        ("A_B_1.json", 2), ("Jürg_C_2.json", 1)]

@@ -99,3 +99,20 @@ def test_batches_load_incrementally_and_end_like_one_load(spark, scratch):
     out = load_in_batches(spark, file_rows(spark, files), batches, f"{scratch}/lake")
     rows = rows_of(out, "batch", "new_files", "total_files", "published")
     assert rows == [(1, 3, 3, True), (2, 1, 4, True), (3, 1, 5, True)]
+
+
+def test_stream_from_a_landing_folder_of_json_files(spark, scratch):
+    import os
+
+    from carestar.streaming.ingest import landed_files_stream
+
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    with open(f"{landing}/A_B_1.json", "w", encoding="utf-8") as fh:
+        fh.write(bundle([fhir.patient("p1"), fhir.encounter("e1", "p1")]))
+    ingest_new_files(landed_files_stream(spark, landing), f"{scratch}/bronze", f"{scratch}/ck")
+    with open(f"{landing}/C_D_2.json", "w", encoding="utf-8") as fh:
+        fh.write(bundle([fhir.patient("p2")]))
+    ingest_new_files(landed_files_stream(spark, landing), f"{scratch}/bronze", f"{scratch}/ck")
+    got = rows_of(bronze_rows(spark, f"{scratch}/bronze"), "file_name", "record_count", "load_id")
+    assert got == [("A_B_1.json", 2, 0), ("C_D_2.json", 1, 1)]
