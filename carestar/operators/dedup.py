@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestar.operators.joins import BROADCAST_MAX_ROWS
 
 
-def first_version(df: DataFrame, key: str, order: list[Column], max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """One row per ``key``: the first under ``order``.
+def first_version(df: DataFrame, key: str, order: list[str], max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """One row per ``key``: the smallest under the columns ``order`` (ascending, in turn).
 
     Rows are often wide (whole files) and most keys occur once.  Only the
     keys are shuffled to find the repeated ones; rows with a unique key pass
-    through without moving, and only rows of repeated keys are shuffled to pick
-    their first version.  When the repeated keys are too many to broadcast, the
-    split joins are left to the planner.
+    through without moving.  Rows of repeated keys are reduced with a
+    minimum over a struct, which Spark pre-aggregates in each task, so even a
+    key holding a large share of all rows ships one row per task.  When the
+    repeated keys are too many to broadcast, the split joins are left to the
+    planner.
     """
     repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_versions"))
                 .where(F.col("_versions") > 1).select(key))
@@ -25,9 +27,10 @@ def first_version(df: DataFrame, key: str, order: list[Column], max_rows: int =
     single = df.join(side, key, "left_anti")
     if n_repeated == 0:
         return single
+    rest = [c for c in df.columns if c != key and c not in order]
     multi = df.join(side, key, "left_semi")
-    w = Window.partitionBy(key).orderBy(*order)
-    picked = multi.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    picked = (multi.groupBy(key).agg(F.min(F.struct(*order, *rest)).alias("_v"))
+              .select(key, *[F.col(f"_v.{c}").alias(c) for c in order + rest]))
     return single.unionByName(picked)
 
 

@@ -13,7 +13,7 @@ def loaded_files(file_rows: DataFrame) -> DataFrame:
     """The version of each path that a write-once loader sees: the earliest
     ``file_modified`` (ties: smallest text).  Later versions are overwrites and
     are ignored."""
-    return first_version(file_rows, "file_path", [F.col("file_modified").asc(), F.col("raw_text").asc()])
+    return first_version(file_rows, "file_path", ["file_modified", "raw_text"])
 
 
 def parse_bundles(files: DataFrame, ingest_ts: Column | None = None) -> DataFrame:
