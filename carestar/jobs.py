@@ -119,7 +119,7 @@ def quarantine_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.quarantine(open_warehouse(spark, data_dir))
+    return open_warehouse(spark, data_dir).table("quarantine")
 
 
 def duplicate_resource_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,11 +135,11 @@ def typed_rows_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.reconciliation(open_warehouse(spark, data_dir))
+    return open_warehouse(spark, data_dir).table("reconciliation")
 
 
 def publication_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.publication_gate(quality.reconciliation(open_warehouse(spark, data_dir)))
+    return quality.publication_gate(open_warehouse(spark, data_dir).table("reconciliation"))
 
 
 def check_batch_against_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,12 +287,12 @@ load_measures = _report(measures.load_measures)
 def gate_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures of the gate: quarantined issues, duplicate ids, records lost."""
     wh = open_warehouse(spark, data_dir)
-    return measures.gate_measures(wh, quality.reconciliation(wh))
+    return measures.gate_measures(wh, wh.table("reconciliation"))
 
 
 def quality_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = open_warehouse(spark, data_dir)
-    return reports.quality_kpis(wh, quality.reconciliation(wh))
+    return reports.quality_kpis(wh, wh.table("reconciliation"))
 
 
 def measure_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,11 +76,8 @@ def refresh(spark: SparkSession, bronze: DataFrame, root: str) -> DataFrame:
     if not failed:
         _build_all(wh, SILVER_TABLES)
         _build_all(wh, GOLD_TABLES)
-        q = _write(quality.quarantine(wh), f"{version}/quarantine")
-    else:
-        q = None
     _write(quality.warn_rules(wh), f"{version}/warn_rule_counts")
-    recon = _write(quality.reconciliation(wh, q), f"{version}/reconciliation")
+    recon = wh.table("reconciliation")
     if not failed:
         passed = quality.publication_gate(recon).where(~F.col("passed")).limit(1).count() == 0
         if passed:

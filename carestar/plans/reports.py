@@ -133,8 +133,8 @@ BAND_COLUMNS = {label: "band_" + label.replace("-", "_").replace("+", "_plus") f
 
 def conditions_by_age_band(wh, n: int = 10) -> DataFrame:
     """Distinct patients per top clinical condition and age band, one column per band."""
-    top = top_clinical_conditions(wh, n).select("condition")
-    # n rows: a proven bound for the broadcast
+    # n rows: a proven bound for the broadcasts; stored once so it is ranked once
+    top = top_clinical_conditions(wh, n).select("condition").checkpoint(eager=True)
     kept = F.broadcast(top.withColumnRenamed("condition", "_kept"))
     rows_ = _conditions_of_kind(wh, CLINICAL)
     rows_ = rows_.join(kept, rows_["condition"].eqNullSafe(kept["_kept"]), "left_semi")
@@ -146,7 +146,8 @@ def conditions_by_age_band(wh, n: int = 10) -> DataFrame:
         pivoted = pivoted.withColumnRenamed(label, name)
     # a band with no patients is NULL, not 0
     cols = [F.when(F.col(name) > 0, F.col(name)).cast("bigint").alias(name) for name in BAND_COLUMNS.values()]
-    joined = F.broadcast(top).join(pivoted, top["condition"].eqNullSafe(pivoted["condition"]), "left")
+    pivoted = F.broadcast(pivoted)  # at most n rows
+    joined = top.join(pivoted, top["condition"].eqNullSafe(pivoted["condition"]), "left")
     return joined.select(top["condition"], *cols)
 
 
