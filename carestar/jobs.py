@@ -35,7 +35,7 @@ def silver_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link string under a ``reference`` key, at any depth."""
-    return profile.extract_references(open_warehouse(spark, data_dir).entries)
+    return open_warehouse(spark, data_dir).table("references")
 
 
 def scan_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,18 +186,17 @@ profile_top_cities = _profile_entries(profile.profile_top_cities)
 
 
 def profile_reference_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
-    entries = open_warehouse(spark, data_dir).entries
-    return profile.profile_reference_kinds(profile.extract_references(entries))
+    return profile.profile_reference_kinds(open_warehouse(spark, data_dir).table("references"))
 
 
 def link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    entries = open_warehouse(spark, data_dir).entries
-    return profile.link_coverage(entries, profile.extract_references(entries))
+    wh = open_warehouse(spark, data_dir)
+    return profile.link_coverage(wh.entries, wh.table("references"))
 
 
 def broken_local_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    entries = open_warehouse(spark, data_dir).entries
-    return profile.broken_local_links(entries, profile.extract_references(entries))
+    wh = open_warehouse(spark, data_dir)
+    return profile.broken_local_links(wh.entries, wh.table("references"))
 
 # ---- landing --------------------------------------------------------------------------------
 

@@ -11,7 +11,7 @@ from carestar.plans import profile
 def sections(wh) -> dict:
     """Profile sections by name, each a lazy DataFrame."""
     e, b = wh.entries, wh.bronze
-    refs = profile.extract_references(e)
+    refs = wh.table("references")
     return {
         "files": profile.profile_files(b),
         "bundle_types": profile.profile_bundle_types(b),

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from carestar.operators.dedup import spread
-from carestar.plans import gold, quality, silver
+from carestar.plans import gold, profile, quality, silver
 from carestar.plans.entries import explode_entries
 from carestar.session import configure, new_work_dir
 from carestar.sources.bronze import loaded_files, parse_bundles
@@ -47,6 +47,7 @@ BUILDERS: dict[str, Callable[["Warehouse"], DataFrame]] = {
     "gold_dim_organization": lambda w: gold.gold_dim_organization(w.organization),
     "gold_pipeline_records": lambda w: gold.gold_records_per_type(w.entries),
     "gold_pipeline_loads": lambda w: gold.gold_loads_per_minute(w.bronze),
+    "references": lambda w: profile.extract_references(w.entries),
     "quarantine": lambda w: quality.quarantine(w),
     "reconciliation": lambda w: quality.reconciliation(w, w.table("quarantine")),
 }
