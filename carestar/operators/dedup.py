@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestar.operators.joins import BROADCAST_MAX_ROWS
+from carestar.operators.lineage import cut
 
 
 def first_version(df: DataFrame, key: str, order: list[str], max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -21,7 +22,7 @@ def first_version(df: DataFrame, key: str, order: list[str], max_rows: int = BRO
     """
     repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_versions"))
                 .where(F.col("_versions") > 1).select(key))
-    repeated = repeated.checkpoint(eager=True)  # computed once, then counted and joined
+    repeated = cut(repeated)  # computed once, then counted and joined
     n_repeated = repeated.count()
     side = F.broadcast(repeated) if n_repeated <= max_rows else repeated
     single = df.join(side, key, "left_anti")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from carestar.operators.lineage import cut
 
 
 def top_n(df: DataFrame, measure: str, label: list[str], n: int) -> DataFrame:
@@ -34,7 +35,7 @@ def global_position(df: DataFrame, order: list[Column], pos_col: str = "pos") ->
     is checkpointed so both uses see the same partitions.
     """
     sorted_df = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    sorted_df = sorted_df.checkpoint(eager=True)
+    sorted_df = cut(sorted_df)
     part = F.shiftright(F.col("_mid"), 33)
     counts = sorted_df.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

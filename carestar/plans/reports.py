@@ -14,6 +14,7 @@ from carestar.operators.joins import checked_broadcast
 from carestar.operators.ranking import top_n
 from carestar.plans import measures as M
 from carestar.plans.gold import CLINICAL, SOCIAL, money_sum
+from carestar.operators.lineage import cut
 
 RECENT = (2000, 2022)
 DEFAULT_YEAR = 2021
@@ -134,7 +135,7 @@ BAND_COLUMNS = {label: "band_" + label.replace("-", "_").replace("+", "_plus") f
 def conditions_by_age_band(wh, n: int = 10) -> DataFrame:
     """Distinct patients per top clinical condition and age band, one column per band."""
     # n rows: a proven bound for the broadcasts; stored once so it is ranked once
-    top = top_clinical_conditions(wh, n).select("condition").checkpoint(eager=True)
+    top = cut(top_clinical_conditions(wh, n).select("condition"))
     kept = F.broadcast(top.withColumnRenamed("condition", "_kept"))
     rows_ = _conditions_of_kind(wh, CLINICAL)
     rows_ = rows_.join(kept, rows_["condition"].eqNullSafe(kept["_kept"]), "left_semi")

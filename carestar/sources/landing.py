@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from carestar.functions.text import percent_decode
 from carestar.operators.joins import checked_broadcast
 from carestar.operators.ranking import global_position
+from carestar.operators.lineage import cut
 
 # Names of the two shared directory files start with these.
 REFERENCE_PREFIXES = ("hospitalInformation", "practitionerInformation")
@@ -170,7 +171,7 @@ def land_batch(spark: SparkSession, manifest: DataFrame, batches: DataFrame, bat
         listing = list_source(spark, landing_dir)
         return listing.select(F.col("object_name").alias("name"), F.col("object_size").alias("size"))
 
-    plan = plan_copy(planned, landed()).checkpoint(eager=True)
+    plan = cut(plan_copy(planned, landed()))
     copy_files(plan, landing_dir, files_per_task).write.format("noop").mode("overwrite").save()
     missing = missing_after_copy(planned, landed())
     if missing.limit(1).count():
