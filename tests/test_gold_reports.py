@@ -140,3 +140,20 @@ def test_conditions_by_age_band_leaves_empty_cells_null(spark):
     assert (got["Asthma"]["band_0_17"], got["Asthma"]["band_80_plus"], got["Asthma"]["band_18_34"]) == (1, 1, None)
     assert got["Flu"]["band_0_17"] == 1 and got["Flu"]["band_80_plus"] is None
     assert all(got["Gout"][c] is None for c in got["Gout"].asDict() if c.startswith("band_"))
+
+
+def test_measure_query_filters_groups_and_ranks(spark):
+    wh = _wh(spark, [
+        fhir.patient("kid", birthDate="2010-01-01"), fhir.patient("old", birthDate="1930-01-01"),
+        fhir.encounter("e1", "kid", cls="AMB"), fhir.encounter("e2", "kid", cls="EMER"),
+        fhir.encounter("e3", "old", cls="AMB"), fhir.encounter("e4", "old", cls="HH"),
+        fhir.encounter("e5", "ghost", cls="AMB"),
+    ])
+    out = measures.measure_query(wh, ["visits", "patients_with_visits"], by=["visit_class", "age_band"],
+                                 exclude={"visit_class": ["Home health"]}, include={"age_band": ["0-17", None]})
+    assert rows_of(out, "visit_class", "age_band", "visits", "patients_with_visits") == [
+        ("Emergency", "0-17", 1, 1), ("Outpatient", None, 1, 1), ("Outpatient", "0-17", 1, 1)]
+    top = measures.measure_query(wh, ["visits"], by=["visit_class"], top=("visits", 1)).collect()
+    assert [(r["visit_class"], r["visits"]) for r in top] == [("Outpatient", 3)]
+    with pytest.raises(ValueError):
+        measures.measure_query(wh, ["visits", "claims"])
