@@ -42,8 +42,13 @@ def nn(name: str) -> Column:
     return F.col(name).isNotNull()
 
 
+CLINICAL_TABLES = ["silver_condition", "silver_procedure", "silver_immunization", "silver_medication_request",
+                   "silver_observation", "silver_claim"]
+
+
 def warn_rules(wh) -> DataFrame:
     """Passed and failed rows of the eleven warn-only rules; rows are kept either way."""
+    wh.build(["silver_patient", "silver_encounter", "silver_observation_component"] + CLINICAL_TABLES)
     parts = [
         rule_counts(wh.bronze, "bronze_bundles", {"is_valid_bundle": F.col("bundle_resource_type") == F.lit("Bundle")}),
         rule_counts(wh.patient, "silver_patient", {"has_birth_date": nn("birth_date"), "has_gender": nn("gender")}),
@@ -139,6 +144,7 @@ def quarantine_required_fields(wh) -> DataFrame:
 
 def quarantine(wh) -> DataFrame:
     """Every broken rule, one row each."""
+    wh.build(["silver_patient", "silver_encounter"] + CLINICAL_TABLES)
     return union_all([quarantine_directory_links(wh), quarantine_local_links(wh),
                       quarantine_required_fields(wh)]).select(*QUARANTINE_COLUMNS)
 
@@ -163,6 +169,7 @@ def typed_counts(wh) -> DataFrame:
 
 def typed_rows_missing(wh) -> DataFrame:
     spark: SparkSession = wh.spark
+    wh.build(list(TYPED_TABLES.values()))
     types = spark.createDataFrame([(t,) for t in TYPED_TABLES], "resource_type string")
     entry_counts = (wh.entries.where(F.col("resource_type").isin(list(TYPED_TABLES)))
                     .groupBy("resource_type").agg(F.count(F.lit(1)).alias("entries")))

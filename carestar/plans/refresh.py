@@ -9,7 +9,6 @@ the previously published version readable and unchanged.
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,13 +27,6 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _build_all(wh: Warehouse, names: list[str], threads: int = 8) -> None:
-    """Store tables concurrently; each is one Spark job, and shared inputs are built once."""
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        for f in [pool.submit(wh.table, name) for name in names]:
-            f.result()
-
-
 def published_version(spark: SparkSession, root: str) -> str | None:
     """Folder of the currently published version under ``root``, if any."""
     try:
@@ -69,13 +61,13 @@ def refresh(spark: SparkSession, bronze: DataFrame, root: str) -> DataFrame:
     version = f"{root}/versions/{uuid.uuid4().hex}"
     wh = Warehouse(spark, bronze=bronze, root=version)
     wh.entries
-    _build_all(wh, ["silver_practitioner", "silver_organization", "silver_location"])
+    wh.build(["silver_practitioner", "silver_organization", "silver_location"])
     failed = [r["rule"] for r in quality.fail_rules(wh).where(~F.col("passed")).select("rule").collect()]
     failed_text = ",".join(sorted(failed))
     passed = False
     if not failed:
-        _build_all(wh, SILVER_TABLES)
-        _build_all(wh, GOLD_TABLES)
+        wh.build(SILVER_TABLES)
+        wh.build(GOLD_TABLES)
     _write(quality.warn_rules(wh), f"{version}/warn_rule_counts")
     recon = wh.table("reconciliation")
     if not failed:

@@ -11,6 +11,7 @@ dependency can be built concurrently from several threads.
 from __future__ import annotations
 
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,6 +103,17 @@ class Warehouse:
             return self.entries
         return self._stored(name, lambda: BUILDERS[name](self))
 
+    def build(self, names: list[str], threads: int = 8) -> None:
+        """Store several tables concurrently (one Spark job each); shared inputs are built once."""
+        todo = [n for n in names if n not in self._tables]
+        if len(todo) <= 1:
+            for n in todo:
+                self.table(n)
+            return
+        with ThreadPoolExecutor(max_workers=min(threads, len(todo))) as pool:
+            for f in [pool.submit(self.table, n) for n in todo]:
+                f.result()
+
     def typed(self, resource_type: str) -> DataFrame:
         """The typed silver table of a resource type."""
         return self.table(TYPED_TABLES[resource_type])
