@@ -10,11 +10,13 @@ dependency can be built concurrently from several threads.
 
 from __future__ import annotations
 
+import logging
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carestar.operators.dedup import spread
 from carestar.plans import gold, profile, quality, silver
@@ -23,6 +25,8 @@ from carestar.session import configure, new_work_dir
 from carestar.sources.bronze import loaded_files, parse_bundles
 from carestar.sources.files import read_file_rows, read_table
 
+log = logging.getLogger(__name__)
+
 # How each stored table is built from the others.
 BUILDERS: dict[str, Callable[["Warehouse"], DataFrame]] = {
     "silver_practitioner": lambda w: silver.silver_practitioner(w.entries),
@@ -122,7 +126,12 @@ class Warehouse:
     @property
     def bronze(self) -> DataFrame:
         """One row per loaded file: raw text, parsed bundle, envelope fields, ingest time."""
-        return self._stored("bronze", lambda: parse_bundles(loaded_files(spread(self._file_rows))))
+        first = "bronze" not in self._tables
+        df = self._stored("bronze", lambda: parse_bundles(loaded_files(spread(self._file_rows))))
+        if first:
+            stats = df.agg(F.count(F.lit(1)).alias("files"), F.count_if(~F.col("is_valid_bundle")).alias("bad")).first()
+            log.warning("bronze: %s files, %s fail is_valid_bundle", stats["files"], stats["bad"])
+        return df
 
     @property
     def entries(self) -> DataFrame:

@@ -39,8 +39,12 @@ def file_rows_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
 
 
 def landed_files_stream(spark: SparkSession, landing_dir: str, glob: str = "*.json",
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of whole JSON files arriving in a landing folder, with their metadata."""
+                        max_files_per_trigger: int | None = 10_000) -> DataFrame:
+    """A stream of whole JSON files arriving in a landing folder, with their metadata.
+
+    Each micro-batch takes at most ``max_files_per_trigger`` files, oldest
+    first, so a large backlog is loaded in bounded steps.
+    """
     reader = spark.readStream.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
