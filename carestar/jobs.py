@@ -201,6 +201,9 @@ def broken_local_links(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- landing --------------------------------------------------------------------------------
 
 
+_PLANS: dict[tuple[str, str], DataFrame] = {}
+
+
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.file_manifest(read_input(spark, data_dir, "source_objects"))
 
@@ -209,8 +212,18 @@ def systematic_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.systematic_sample(file_manifest(spark, data_dir))
 
 
+def _batch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch plan of a source listing, computed once per session and stored."""
+    from carestar.operators.lineage import cut
+
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    if key not in _PLANS:
+        _PLANS[key] = cut(landing.assign_batches(file_manifest(spark, data_dir)))
+    return _PLANS[key]
+
+
 def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landing.assign_batches(file_manifest(spark, data_dir))
+    return _batch_plan(spark, data_dir)
 
 
 def landing_completeness(spark: SparkSession, data_dir: str, batch: int = 1) -> DataFrame:
@@ -225,8 +238,7 @@ def landing_completeness(spark: SparkSession, data_dir: str, batch: int = 1) ->
 def land_source_batch(spark: SparkSession, data_dir: str, batch: int = 1) -> DataFrame:
     """What copying a batch does to each planned file: ``copied``, ``replaced`` or ``skipped``."""
     manifest = file_manifest(spark, data_dir)
-    batches = landing.assign_batches(manifest)
-    planned = landing.batch_files(manifest, batches, batch)
+    planned = landing.batch_files(manifest, _batch_plan(spark, data_dir), batch)
     plan = landing.plan_copy(planned, landing.landing_names(read_file_rows(spark, data_dir)))
     return plan.select("name", "action")
 
@@ -332,8 +344,7 @@ def incremental_batch_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     from carestar.plans.incremental import load_in_batches
     from carestar.session import new_work_dir
 
-    manifest = file_manifest(spark, data_dir)
-    batches = landing.assign_batches(manifest)
+    batches = _batch_plan(spark, data_dir)
     # files in no planned batch (re-delivered copies) land after the last planned batch
     unplanned = 2 + landing.DEFAULT_LATER_BATCHES
     return load_in_batches(spark, read_file_rows(spark, data_dir), batches, new_work_dir(spark, "batches"),
