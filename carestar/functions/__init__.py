@@ -9,7 +9,6 @@ from carestar.functions.json import (
     field,
     has_key,
     has_value,
-    json_text,
     parse_document,
     text_value,
     variant_at,

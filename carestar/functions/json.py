@@ -59,8 +59,3 @@ def as_number(doc: Column, path: str) -> Column:
         F.when(numeric, F.try_variant_get(sub, "$", "double"))
         .when(kind == F.lit("STRING"), as_text.try_cast("double"))
     )
-
-
-def json_text(doc: Column) -> Column:
-    """Compact JSON text of a variant."""
-    return F.to_json(doc)

@@ -91,10 +91,6 @@ gold_records_per_type = _gold("records_per_type", "gold_records_per_type")
 gold_loads_per_minute = _gold("loads_per_minute", "gold_loads_per_minute")
 
 
-def year_spine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar dimension (1920 to 2022)."""
-    return gold.year_spine(spark)
-
 # ---- quality ------------------------------------------------------------------------------
 
 
