@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.operators.compare import compare_counts
-from carestar.plans import gold, measures, profile, quality, reports
+from carestar.plans import measures, profile, quality, reports
 from carestar.plans.entries import ENTRY_COLUMNS
 from carestar.plans.warehouse import open_warehouse, read_input
 from carestar.sources import landing
