@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Lookup sides up to this many rows are shipped to every task instead of
 # shuffling the large side.  Above it the join is left to the planner.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
