@@ -99,6 +99,15 @@ def test_batches_load_incrementally_and_end_like_one_load(spark, scratch):
     out = load_in_batches(spark, file_rows(spark, files), batches, f"{scratch}/lake")
     rows = rows_of(out, "batch", "new_files", "total_files", "published")
     assert rows == [(1, 3, 3, True), (2, 1, 4, True), (3, 1, 5, True)]
+    # after the last batch the published tables equal those of one load of all files
+    from carestar.plans.warehouse import Warehouse
+
+    once = Warehouse(spark, file_rows=file_rows(spark, files))
+    for table in ["silver_entries", "silver_patient", "gold_fact_encounter", "gold_dim_patient", "quarantine"]:
+        stored = read_published(spark, f"{scratch}/lake", "entries" if table == "silver_entries" else table)
+        direct = once.entries if table == "silver_entries" else once.table(table)
+        cols = [c for c in direct.columns if c not in ("resource", "ingest_ts")]
+        assert rows_of(stored, *cols) == rows_of(direct, *cols), table
 
 
 def test_stream_from_a_landing_folder_of_json_files(spark, scratch):
