@@ -83,15 +83,23 @@ def _append_batch(bronze_dir: str):
         parsed = parse_bundles(fresh, ingest_ts=F.lit(now).cast("timestamp"))
         out = f"{bronze_dir}/load_id={batch_id}"
         parsed.write.mode("overwrite").parquet(out)
-        stats = spark.read.parquet(out).agg(F.count(F.lit(1)).alias("files"),
-                                            F.count_if(~F.col("is_valid_bundle")).alias("not_bundles")).first()
+        counts = spark.read.parquet(out).agg(
+            F.lit(now).cast("timestamp").alias("loaded_at"),
+            F.count(F.lit(1)).alias("files"), F.count_if(~F.col("is_valid_bundle")).alias("not_bundles"))
+        # one row per micro-batch: the is_valid_bundle warning count of that load
+        counts.coalesce(1).write.mode("overwrite").parquet(f"{bronze_dir}_warnings/load_id={batch_id}")
+        stats = spark.read.parquet(f"{bronze_dir}_warnings/load_id={batch_id}").first()
         log.warning("bronze load %s: %s files, %s fail is_valid_bundle", batch_id, stats["files"],
                     stats["not_bundles"])
     return process
 
 
 def ingest_new_files(stream: DataFrame, bronze_dir: str, checkpoint_dir: str, wait: bool = True) -> StreamingQuery:
-    """Run the stream until every file available now is loaded into ``bronze_dir``."""
+    """Run the stream until every file available now is loaded into ``bronze_dir``.
+
+    Each micro-batch also writes its warning counts (files, files whose
+    top-level type is not ``Bundle``) to ``<bronze_dir>_warnings``.
+    """
     configure(stream.sparkSession)
     query = (stream.writeStream.foreachBatch(_append_batch(bronze_dir))
              .option("checkpointLocation", checkpoint_dir)

@@ -125,3 +125,13 @@ def test_stream_from_a_landing_folder_of_json_files(spark, scratch):
     ingest_new_files(landed_files_stream(spark, landing), f"{scratch}/bronze", f"{scratch}/ck")
     got = rows_of(bronze_rows(spark, f"{scratch}/bronze"), "file_name", "record_count", "load_id")
     assert got == [("A_B_1.json", 2, 0), ("C_D_2.json", 1, 1)]
+
+
+def test_each_load_records_its_warning_count(spark, scratch):
+    feed, root = f"{scratch}/feed", f"{scratch}/lake"
+    _land(spark, feed, [("A_B_1.json", bundle([fhir.patient("p1")])), ("bad_x_2.json", "{")], 1)
+    _ingest(spark, feed, root)
+    _land(spark, feed, [("C_D_3.json", '{"resourceType":"Patient"}')], 2)
+    _ingest(spark, feed, root)
+    warn = rows_of(spark.read.parquet(f"{root}/bronze_warnings"), "load_id", "files", "not_bundles")
+    assert warn == [(0, 2, 1), (1, 1, 1)]
