@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from carestar.functions.text import percent_decode
 from carestar.operators.joins import checked_broadcast
-from carestar.plans.refresh import ingest_and_refresh
+from carestar.operators.lineage import cut
+from carestar.plans.refresh import refresh
 from carestar.sources.bronze import loaded_files
+from carestar.streaming.ingest import append_new_files, bronze_rows
 
 RESULT_SCHEMA = ("batch int, new_files bigint, new_records bigint, total_files bigint, total_records bigint, "
                  "published boolean")
@@ -16,12 +18,12 @@ RESULT_SCHEMA = ("batch int, new_files bigint, new_records bigint, total_files b
 
 def load_in_batches(spark: SparkSession, file_rows: DataFrame, batches: DataFrame, root: str,
                     unplanned_batch: int | None = None) -> DataFrame:
-    """Land the files of each batch in turn, stream them into one bronze, refresh.
+    """Load the files of each batch in turn into one bronze, refreshing after each.
 
     ``batches`` maps decoded file names to batch numbers; loaded files whose
-    name is in no batch (re-delivered copies, say) land last.  Each landing
-    appends the batch's file rows to the landing feed, so the stream sees only
-    the new files.
+    name is in no batch (re-delivered copies, say) load last.  Each load goes
+    through the same append step as a stream micro-batch, so files of an
+    earlier batch are never loaded again.
     """
     files = loaded_files(file_rows)
     named = files.withColumn("name", percent_decode(F.col("file_name")))
@@ -29,19 +31,16 @@ def load_in_batches(spark: SparkSession, file_rows: DataFrame, batches: DataFram
     last = batches.agg(F.max("batch")).first()[0] or 0
     other = unplanned_batch if unplanned_batch is not None else last + 1
     tagged = named.join(batch_of, "name", "left").withColumn("batch", F.coalesce("batch", F.lit(other)))
-    feed = f"{root}/landing_feed"
-    tagged.drop("name").write.partitionBy("batch").parquet(f"{root}/_planned")
-    planned = spark.read.parquet(f"{root}/_planned")
+    planned = cut(tagged.drop("name"))
     present = sorted(r[0] for r in planned.select("batch").distinct().collect())
+    bronze_dir = f"{root}/bronze"
     results = []
     total_files = total_records = 0
     for b in present:
-        (planned.where(F.col("batch") == b).drop("batch")
-         .write.mode("append").parquet(feed))
-        run = ingest_and_refresh(spark, feed, root).select("files_in_bronze", "records_in_bronze",
-                                                           "published").first()
-        stats = {"files": run["files_in_bronze"], "records": run["records_in_bronze"]}
-        files_now, records_now = stats["files"], stats["records"] or 0
+        append_new_files(planned.where(F.col("batch") == b).drop("batch"), bronze_dir, b)
+        run = refresh(spark, bronze_rows(spark, bronze_dir), root).select(
+            "files_in_bronze", "records_in_bronze", "published").first()
+        files_now, records_now = run["files_in_bronze"], run["records_in_bronze"] or 0
         results.append((b, files_now - total_files, records_now - total_records, files_now, records_now,
                         bool(run["published"])))
         total_files, total_records = files_now, records_now

@@ -67,30 +67,39 @@ def read_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame | None:
         raise
 
 
+def append_new_files(batch: DataFrame, bronze_dir: str, load_id: int) -> None:
+    """Append the file rows of one load to bronze, skipping paths loaded before.
+
+    This is the body of every micro-batch, and can be called directly to load
+    a batch of file rows.  Writing into the load's own folder makes a repeated
+    call for the same ``load_id`` replace, not duplicate, its output.
+    """
+    spark = batch.sparkSession
+    fresh = loaded_files(spread(batch))
+    existing = read_bronze(spark, bronze_dir)
+    if existing is not None:
+        # Look the batch's paths up in bronze: the batch is small and is broadcast,
+        # bronze's path column is scanned without a shuffle.
+        paths = checked_broadcast(fresh.select("file_path"))
+        earlier = existing.where(F.col("load_id") < load_id).select("file_path")
+        seen = earlier.join(paths, "file_path", "left_semi")
+        fresh = fresh.join(seen, "file_path", "left_anti")
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    parsed = parse_bundles(fresh, ingest_ts=F.lit(now).cast("timestamp"))
+    out = f"{bronze_dir}/load_id={load_id}"
+    parsed.write.mode("overwrite").parquet(out)
+    counts = spark.read.parquet(out).agg(
+        F.lit(now).cast("timestamp").alias("loaded_at"),
+        F.count(F.lit(1)).alias("files"), F.count_if(~F.col("is_valid_bundle")).alias("not_bundles"))
+    # one row per load: the is_valid_bundle warning count of that load
+    counts.coalesce(1).write.mode("overwrite").parquet(f"{bronze_dir}_warnings/load_id={load_id}")
+    stats = spark.read.parquet(f"{bronze_dir}_warnings/load_id={load_id}").first()
+    log.warning("bronze load %s: %s files, %s fail is_valid_bundle", load_id, stats["files"], stats["not_bundles"])
+
+
 def _append_batch(bronze_dir: str):
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = loaded_files(spread(batch))
-        existing = read_bronze(spark, bronze_dir)
-        if existing is not None:
-            # Look the batch's paths up in bronze: the batch is small and is broadcast,
-            # bronze's path column is scanned without a shuffle.
-            paths = checked_broadcast(fresh.select("file_path"))
-            earlier = existing.where(F.col("load_id") < batch_id).select("file_path")
-            seen = earlier.join(paths, "file_path", "left_semi")
-            fresh = fresh.join(seen, "file_path", "left_anti")
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        parsed = parse_bundles(fresh, ingest_ts=F.lit(now).cast("timestamp"))
-        out = f"{bronze_dir}/load_id={batch_id}"
-        parsed.write.mode("overwrite").parquet(out)
-        counts = spark.read.parquet(out).agg(
-            F.lit(now).cast("timestamp").alias("loaded_at"),
-            F.count(F.lit(1)).alias("files"), F.count_if(~F.col("is_valid_bundle")).alias("not_bundles"))
-        # one row per micro-batch: the is_valid_bundle warning count of that load
-        counts.coalesce(1).write.mode("overwrite").parquet(f"{bronze_dir}_warnings/load_id={batch_id}")
-        stats = spark.read.parquet(f"{bronze_dir}_warnings/load_id={batch_id}").first()
-        log.warning("bronze load %s: %s files, %s fail is_valid_bundle", batch_id, stats["files"],
-                    stats["not_bundles"])
+        append_new_files(batch, bronze_dir, batch_id)
     return process
 
 
