@@ -17,6 +17,8 @@ WITH files AS (
            e ->> '$.resource.id' AS resource_id, e -> '$.resource' AS r
     FROM entries
 )
+-- instants are returned as UTC wall-clock timestamps
+SELECT * REPLACE (timezone('UTC', billable_start) AS billable_start, timezone('UTC', billable_end) AS billable_end) FROM (
 SELECT resource_id AS claim_id,
        replace(r ->> '$.patient.reference', 'urn:uuid:', '') AS patient_id,
        replace(r ->> '$.item[0].encounter[0].reference', 'urn:uuid:', '') AS encounter_id,
@@ -29,3 +31,4 @@ SELECT resource_id AS claim_id,
        CASE WHEN json_type(r, '$.item') = 'ARRAY' THEN json_array_length(r, '$.item')::INTEGER END AS line_items,
        r ->> '$.provider.reference' AS provider_link, file_name
 FROM records WHERE resource_type = 'Claim'
+)

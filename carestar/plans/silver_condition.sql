@@ -17,6 +17,8 @@ WITH files AS (
            e ->> '$.resource.id' AS resource_id, e -> '$.resource' AS r
     FROM entries
 )
+-- instants are returned as UTC wall-clock timestamps
+SELECT * REPLACE (timezone('UTC', onset_at) AS onset_at, timezone('UTC', abatement_at) AS abatement_at, timezone('UTC', recorded_at) AS recorded_at) FROM (
 SELECT resource_id AS condition_id,
        replace(r ->> '$.subject.reference', 'urn:uuid:', '') AS patient_id,
        replace(r ->> '$.encounter.reference', 'urn:uuid:', '') AS encounter_id,
@@ -29,3 +31,4 @@ SELECT resource_id AS condition_id,
        TRY_CAST(r ->> '$.recordedDate' AS TIMESTAMPTZ) AS recorded_at,
        file_name
 FROM records WHERE resource_type = 'Condition'
+)

@@ -17,8 +17,11 @@ WITH files AS (
            e ->> '$.resource.id' AS resource_id, e -> '$.resource' AS r
     FROM entries
 )
+-- instants are returned as UTC wall-clock timestamps
+SELECT * REPLACE (timezone('UTC', occurred_at) AS occurred_at) FROM (
 SELECT resource_id AS immunization_id, replace(r ->> '$.patient.reference', 'urn:uuid:', '') AS patient_id, replace(r ->> '$.encounter.reference', 'urn:uuid:', '') AS encounter_id,
        r ->> '$.status' AS status, r ->> '$.vaccineCode.coding[0].system' AS code_system,
        r ->> '$.vaccineCode.coding[0].code' AS vaccine_code, r ->> '$.vaccineCode.text' AS vaccine_text,
        TRY_CAST(r ->> '$.occurrenceDateTime' AS TIMESTAMPTZ) AS occurred_at, r ->> '$.location.reference' AS location_link, file_name
 FROM records WHERE resource_type = 'Immunization'
+)

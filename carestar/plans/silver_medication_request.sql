@@ -17,6 +17,8 @@ WITH files AS (
            e ->> '$.resource.id' AS resource_id, e -> '$.resource' AS r
     FROM entries
 )
+-- instants are returned as UTC wall-clock timestamps
+SELECT * REPLACE (timezone('UTC', authored_at) AS authored_at) FROM (
 SELECT resource_id AS medication_request_id, replace(r ->> '$.subject.reference', 'urn:uuid:', '') AS patient_id,
        replace(r ->> '$.encounter.reference', 'urn:uuid:', '') AS encounter_id, r ->> '$.status' AS status, r ->> '$.intent' AS intent,
        r ->> '$.medicationCodeableConcept.coding[0].system' AS code_system,
@@ -25,3 +27,4 @@ SELECT resource_id AS medication_request_id, replace(r ->> '$.subject.reference'
        TRY_CAST(r ->> '$.authoredOn' AS TIMESTAMPTZ) AS authored_at, r ->> '$.requester.reference' AS requester_link,
        split_part(r ->> '$.requester.reference', '|', 2) AS requester_npi, file_name
 FROM records WHERE resource_type = 'MedicationRequest'
+)

@@ -17,6 +17,8 @@ WITH files AS (
            e ->> '$.resource.id' AS resource_id, e -> '$.resource' AS r
     FROM entries
 )
+-- instants are returned as UTC wall-clock timestamps
+SELECT * REPLACE (timezone('UTC', effective_at) AS effective_at) FROM (
 SELECT resource_id AS observation_id, replace(r ->> '$.subject.reference', 'urn:uuid:', '') AS patient_id,
        replace(r ->> '$.encounter.reference', 'urn:uuid:', '') AS encounter_id, r ->> '$.status' AS status,
        r ->> '$.category[0].coding[0].code' AS category, r ->> '$.code.coding[0].system' AS code_system,
@@ -33,3 +35,4 @@ SELECT resource_id AS observation_id, replace(r ->> '$.subject.reference', 'urn:
            AS component_count,
        file_name
 FROM records WHERE resource_type = 'Observation'
+)

@@ -25,9 +25,12 @@ comps AS (
     FROM records WHERE resource_type = 'Observation' AND json_type(r, '$.component') = 'ARRAY'
       AND json_array_length(r, '$.component') > 0
 )
+-- instants are returned as UTC wall-clock timestamps
+SELECT * REPLACE (timezone('UTC', effective_at) AS effective_at) FROM (
 SELECT observation_id, patient_id, component_index, c ->> '$.code.coding[0].code' AS code, c ->> '$.code.text' AS code_text,
        CASE WHEN json_type(c, '$.valueQuantity.value') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'VARCHAR')
                 THEN TRY_CAST(c ->> '$.valueQuantity.value' AS DOUBLE) END AS value_num,
        c ->> '$.valueQuantity.unit' AS unit, c ->> '$.valueCodeableConcept.coding[0].code' AS value_code,
        c ->> '$.valueString' AS value_text, effective_at
 FROM comps
+)

@@ -20,6 +20,8 @@ WITH files AS (
 ), p AS (
     SELECT *, r ->> '$.birthDate' AS b FROM records WHERE resource_type = 'Patient'
 )
+-- instants are returned as UTC wall-clock timestamps
+SELECT * REPLACE (timezone('UTC', deceased_at) AS deceased_at) FROM (
 SELECT resource_id AS patient_id, r ->> '$.gender' AS gender,
        CASE WHEN regexp_full_match(b, '[0-9]{4}') THEN make_date(b::INTEGER, 1, 1)
             WHEN regexp_full_match(b, '[0-9]{4}-[0-9]{2}') THEN try(make_date(left(b, 4)::INTEGER, right(b, 2)::INTEGER, 1))
@@ -30,3 +32,4 @@ SELECT resource_id AS patient_id, r ->> '$.gender' AS gender,
        r ->> '$.address[0].city' AS city, r ->> '$.address[0].state' AS state,
        r ->> '$.address[0].postalCode' AS postal_code, file_name
 FROM p
+)

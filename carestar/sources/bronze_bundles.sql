@@ -14,8 +14,11 @@ WITH files AS (
 ), parsed AS (
     SELECT *, CASE WHEN json_valid(raw_text) THEN raw_text::JSON END AS doc FROM loaded
 )
+-- instants are returned as UTC wall-clock timestamps
+SELECT * REPLACE (timezone('UTC', file_modified) AS file_modified) FROM (
 SELECT file_name, file_size, file_modified,
        doc ->> '$.resourceType' AS bundle_resource_type,
        doc ->> '$.type' AS bundle_type,
        CASE WHEN json_type(doc, '$.entry') = 'ARRAY' THEN json_array_length(doc, '$.entry')::INTEGER END AS record_count
 FROM parsed
+)
