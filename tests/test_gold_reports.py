@@ -157,3 +157,17 @@ def test_measure_query_filters_groups_and_ranks(spark):
     assert [(r["visit_class"], r["visits"]) for r in top] == [("Outpatient", 3)]
     with pytest.raises(ValueError):
         measures.measure_query(wh, ["visits", "claims"])
+
+
+def test_load_history_laws(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    wh = _wh(spark, [fhir.patient("p1"), fhir.encounter("e1", "p1")])
+    loads = wh.loads_per_minute.collect()
+    bronze = wh.bronze.select("file_size", "record_count").collect()
+    assert len(loads) == 1
+    assert loads[0]["files"] == len(bronze)
+    assert loads[0]["records"] == sum(r["record_count"] or 0 for r in bronze)
+    mb = (Decimal(sum(r["file_size"] for r in bronze)) / Decimal(1_000_000)).quantize(Decimal("0.1"), ROUND_HALF_UP)
+    assert loads[0]["megabytes"] == float(mb)
+    assert rows_of(reports.load_history(wh), "files") == [(len(bronze),)]
