@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,29 +35,37 @@ def sections(wh) -> dict:
     }
 
 
-def _done(spark, marker: str) -> bool:
+def _done(spark, marker: str) -> tuple[int, str] | None:
+    """``(rows, folder)`` of a finished section, from its marker, else None."""
     try:
-        return spark.read.text(marker).count() > 0
+        row = spark.read.text(marker).first()
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return False
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
         raise
+    if not row:
+        return None
+    rows, folder = row[0].split("\t", 1)
+    return int(rows), folder
 
 
 def save_profile(wh, out_dir: str) -> DataFrame:
-    """Write each section to ``out_dir/<section>`` as JSON and return
-    ``section, rows, path, status`` (``saved`` or ``kept`` when already there)."""
+    """Write each section as JSON under ``out_dir/<section>`` and return
+    ``section, rows, status, path`` (``saved``, or ``kept`` when a finished
+    section was found).  Each attempt writes its own folder and a marker names
+    the finished one, so a rerun after a stop neither redoes nor deletes anything."""
     spark = wh.spark
     out = []
     for name, df in sections(wh).items():
-        path = f"{out_dir}/{name}"
         marker = f"{out_dir}/done/{name}"
-        if _done(spark, marker):
-            out.append((name, int(spark.read.text(marker).first()[0]), path, "kept"))
+        done = _done(spark, marker)
+        if done is not None:
+            out.append((name, done[0], done[1], "kept"))
             continue
-        df.coalesce(1).write.mode("overwrite").json(path)
+        path = f"{out_dir}/{name}/{uuid.uuid4().hex}"
+        df.coalesce(1).write.json(path)
         rows = spark.read.schema(df.schema).json(path).count()
-        spark.createDataFrame([(str(rows),)], "value string").coalesce(1).write.mode("overwrite").text(marker)
+        spark.createDataFrame([(f"{rows}\t{path}",)], "value string").coalesce(1).write.text(marker)
         out.append((name, rows, path, "saved"))
     return spark.createDataFrame(out, "section string, rows bigint, path string, status string").select(
         "section", "rows", "status", F.col("path"))

@@ -8,6 +8,7 @@ the previously published version readable and unchanged.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,19 +24,31 @@ BRONZE_POINTER = "_bronze"
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def published_version(spark: SparkSession, root: str) -> str | None:
-    """Folder of the currently published version under ``root``, if any."""
+def _latest(spark: SparkSession, pointer: str) -> str | None:
+    """The newest entry of a pointer folder: lines ``<UTC time>\t<folder>``, never rewritten."""
     try:
-        row = spark.read.text(f"{root}/{POINTER}").first()
+        rows = spark.read.text(pointer)
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
-    return row[0] if row else None
+    row = rows.select(F.max("value")).first()
+    return row[0].split("\t", 1)[1] if row and row[0] else None
+
+
+def _point(spark: SparkSession, pointer: str, folder: str) -> None:
+    """Add an entry to a pointer folder; readers take the newest."""
+    now = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%f")
+    spark.createDataFrame([(f"{now}\t{folder}",)], "value string").coalesce(1).write.mode("append").text(pointer)
+
+
+def published_version(spark: SparkSession, root: str) -> str | None:
+    """Folder of the currently published version under ``root``, if any."""
+    return _latest(spark, f"{root}/{POINTER}")
 
 
 def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -47,8 +60,7 @@ def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def _publish(spark: SparkSession, root: str, version: str) -> None:
-    # The pointer is one line of text; readers resolve it on every read.
-    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(f"{root}/{POINTER}")
+    _point(spark, f"{root}/{POINTER}", version)
 
 
 def refresh(spark: SparkSession, bronze: DataFrame, root: str) -> DataFrame:
@@ -81,16 +93,11 @@ def refresh(spark: SparkSession, bronze: DataFrame, root: str) -> DataFrame:
 def _current_bronze(spark: SparkSession, root: str, full: bool) -> str:
     """The bronze generation folder under ``root``; a full refresh starts a new one."""
     if not full:
-        try:
-            row = spark.read.text(f"{root}/{BRONZE_POINTER}").first()
-            if row:
-                return row[0]
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
+        current = _latest(spark, f"{root}/{BRONZE_POINTER}")
+        if current:
+            return current
     generation = f"{root}/bronze/{uuid.uuid4().hex}"
-    spark.createDataFrame([(generation,)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{root}/{BRONZE_POINTER}")
+    _point(spark, f"{root}/{BRONZE_POINTER}", generation)
     return generation
 
 

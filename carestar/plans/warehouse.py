@@ -92,7 +92,7 @@ class Warehouse:
         with self._lock(name):
             if name not in self._tables:
                 path = f"{self.root}/{name}"
-                writer = build().write.mode("overwrite")
+                writer = build().write  # a new folder; nothing is replaced
                 if partition_by:
                     writer = writer.partitionBy(partition_by)
                 writer.parquet(path)

@@ -2,9 +2,9 @@
 
 The seen paths live in bronze itself and in the stream checkpoint: a
 restarted stream resumes after the last committed micro-batch, and a
-micro-batch that is run again overwrites its own output folder, so no file
-is lost or loaded twice.  Renamed files are new paths and load again;
-overwritten versions of a seen path are ignored.
+micro-batch that is run again finds its committed output and writes nothing,
+so no file is lost or loaded twice.  Renamed files are new paths and load
+again; overwritten versions of a seen path are ignored.
 """
 
 from __future__ import annotations
@@ -71,10 +71,14 @@ def append_new_files(batch: DataFrame, bronze_dir: str, load_id: int) -> None:
     """Append the file rows of one load to bronze, skipping paths loaded before.
 
     This is the body of every micro-batch, and can be called directly to load
-    a batch of file rows.  Writing into the load's own folder makes a repeated
-    call for the same ``load_id`` replace, not duplicate, its output.
+    a batch of file rows.  A load writes into its own folder; when a restart
+    runs a load whose folder was already committed, nothing is written again,
+    and nothing is ever deleted.
     """
     spark = batch.sparkSession
+    out = f"{bronze_dir}/load_id={load_id}"
+    if read_bronze(spark, out) is not None:
+        return  # this load was committed before a restart; loading it again would duplicate it
     fresh = loaded_files(spread(batch))
     existing = read_bronze(spark, bronze_dir)
     if existing is not None:
@@ -86,13 +90,12 @@ def append_new_files(batch: DataFrame, bronze_dir: str, load_id: int) -> None:
         fresh = fresh.join(seen, "file_path", "left_anti")
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     parsed = parse_bundles(fresh, ingest_ts=F.lit(now).cast("timestamp"))
-    out = f"{bronze_dir}/load_id={load_id}"
-    parsed.write.mode("overwrite").parquet(out)
+    parsed.write.mode("append").parquet(out)
     counts = spark.read.parquet(out).agg(
         F.lit(now).cast("timestamp").alias("loaded_at"),
         F.count(F.lit(1)).alias("files"), F.count_if(~F.col("is_valid_bundle")).alias("not_bundles"))
     # one row per load: the is_valid_bundle warning count of that load
-    counts.coalesce(1).write.mode("overwrite").parquet(f"{bronze_dir}_warnings/load_id={load_id}")
+    counts.coalesce(1).write.mode("append").parquet(f"{bronze_dir}_warnings/load_id={load_id}")
     stats = spark.read.parquet(f"{bronze_dir}_warnings/load_id={load_id}").first()
     log.warning("bronze load %s: %s files, %s fail is_valid_bundle", load_id, stats["files"], stats["not_bundles"])
 
