@@ -7,10 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestar.llm import bpe, language, mixing, repeats, simhash
+from carestar.llm import bpe, language, licences, mixing, quality, repeats, search, simhash, wordpiece
 from carestar.llm.tables import read_table
 
 
+def default_ranks() -> str:
+    """The rank file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 200-byte strings that occur twice."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -27,7 +32,7 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Each document encoded to byte-level BPE tokens and decoded again, as digests."""
-    ranks = bpe.read_ranks(spark, rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    ranks = bpe.read_ranks(spark, rank_file or default_ranks())
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     decoded = bpe.decode(bpe.encode(docs, ranks).drop("text"), ranks)
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
@@ -42,3 +47,25 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash of each document and the smallest id among its near duplicates."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth vector."""
+    return search.top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def token_counts(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
+    """Words and greedy word pieces of each document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return wordpiece.count_tokens(docs, bpe.read_ranks(spark, rank_file or default_ranks())).drop("text")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Basic quality figures of each document, and whether it is kept."""
+    return quality.judge(read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "log_perplexity")
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in documents."""
+    return licences.find_licences(read_table(spark, data_dir, "documents"))
