@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,13 +37,20 @@ def _pairs(words: Column) -> Column:
     return F.when(F.size(words) > 1, F.array_distinct(pairs)).otherwise(F.array().cast("array<string>"))
 
 
+def _telling(pairs: list[str], ratio: float, threshold: float) -> list[str]:
+    """Pairs of a notice of which every passage that is like enough has one: the longest, so the rarest."""
+    shared = math.ceil(threshold * (len(pairs) + len(pairs) / ratio) / 2 - 1e-9)
+    return sorted(pairs, key=lambda p: (-len(p), p))[:len(pairs) - shared + 1]
+
+
 def find_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", notices: dict[str, list[str]] | None = None,
                   threshold: float = THRESHOLD) -> DataFrame:
     """Licence notices in texts: ``doc_id``, ``licence``, ``dice`` and the ``passage``.
 
     Every line, and every paragraph of several lines, is compared with the
     notices that its size allows: two sets can't reach the threshold if one is
-    too small for the other.  A passage gets the licence it is most like (of
+    too small for the other, and a passage that is like a notice shares one of its
+    longest pairs.  A passage gets the licence it is most like (of
     equals, the first by name).  Texts that are null, empty or without notices
     give no rows; repeated rows and lines give a row each.
     """
@@ -55,11 +65,17 @@ def find_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n
     ratio = (2 - threshold) / threshold
     sizes = [len(r["pairs"]) for r in rows]
 
+    telling = sorted({p for r in rows for p in _telling(r["pairs"], ratio, threshold)})
+    between = r"[^\p{L}\p{N}]+"
+    pattern = "|".join(between.join(map(re.escape, pair.split(" "))) for pair in telling)
+
     whole = F.col(text).cast("string")
     paragraphs = F.filter(F.split(whole, r"\n[ \t\r]*\n"), lambda p: p.contains("\n"))
-    passages = docs.select(F.col(doc_id).alias("doc_id"), F.explode(F.concat(F.split(whole, "\n"), paragraphs)).alias("passage"))
-    paired = passages.withColumn("pairs", _pairs(_words(F.col("passage")))).where(
-        F.size("pairs").between(min(sizes) / ratio, max(sizes) * ratio))
+    alike = F.filter(F.concat(F.split(whole, "\n"), paragraphs), lambda p: F.lower(p).rlike(pattern))
+    worded = F.transform(alike, lambda p: F.struct(p.alias("passage"), _words(p).alias("words")))
+    paired = F.transform(worded, lambda p: F.struct(p["passage"].alias("passage"), _pairs(p["words"]).alias("pairs")))
+    fitting = F.filter(paired, lambda p: F.size(p["pairs"]).between(min(sizes) / ratio, max(sizes) * ratio))
+    passages = docs.where(F.lower(whole).rlike(pattern)).select(F.col(doc_id).alias("doc_id"), F.inline(fitting))
 
     def likeness(place: int, row) -> Column:
         n = len(row["pairs"])
@@ -69,5 +85,5 @@ def find_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n
         return F.when(F.size("pairs").between(n / ratio, n * ratio), found)
 
     best = F.array_max(F.array(*[likeness(i, r) for i, r in enumerate(rows)]))
-    return paired.select("doc_id", best.alias("best"), "passage").where(F.col("best.dice") >= threshold).select(
-        "doc_id", F.col("best.licence").alias("licence"), F.col("best.dice").alias("dice"), "passage")
+    found = passages.select("doc_id", "passage", F.inline(F.filter(F.array(best), lambda b: b["dice"] >= threshold)))
+    return found.select("doc_id", "licence", "dice", "passage")

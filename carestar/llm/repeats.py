@@ -20,7 +20,8 @@ merged suffix orders:
 
 An anchor with very many different neighbourhoods (the edge of a passage that a
 large part of the corpus shares) would put them all in one task.  Their windows
-are dealt out one by one instead, by their hash.
+are counted one by one instead, by their hash.  Such neighbourhoods mostly hold
+the same few repeats, which are then looked up as one list for the anchor.
 """
 
 from __future__ import annotations
@@ -45,6 +46,8 @@ MERGE_BYTES = 4 << 20
 SHARD_BYTES = 1 << 20
 # An anchor with more different neighbourhoods than this is dealt out by window.
 CROWDED = 128
+# Repeated windows of an anchor that are looked up as one list.
+LISTED = 2048
 
 ANCHORS = "doc long, start int, windows int, anchor long, around long"
 STRINGS = "anchor long, around long, copies long, crowded boolean, bytes binary"
@@ -232,21 +235,54 @@ def _merge_groups(table: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
         a = b
 
 
+def _window_hashes(string: bytes, length: int) -> np.ndarray:
+    n = len(string) - length + 1
+    return np.fromiter((xxhash.xxh3_64_intdigest(string[i:i + length]) for i in range(n)), np.uint64, n).view(np.int64)
+
+
 def _hash_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for one in range(0, batch.num_rows, 1000):
             part = batch.slice(one, 1000)
-            strings = part.column("bytes").to_pylist()
-            n = np.array([len(s) - length + 1 for s in strings], np.int64)
-            hashes = np.fromiter((xxhash.xxh3_64_intdigest(s[i:i + length]) for s in strings
-                                  for i in range(len(s) - length + 1)), np.uint64, n.sum())
-            first = np.concatenate([np.arange(k, dtype=np.int32) for k in n])
-            yield pa.record_batch([*(pa.array(np.repeat(part.column(c).to_numpy(), n))
-                                     for c in ("anchor", "around", "copies")),
-                                   pa.array(first), pa.array(hashes.view(np.int64))],
+            hashes = [_window_hashes(s, length) for s in part.column("bytes").to_pylist()]
+            n = [len(h) for h in hashes]
+            yield pa.record_batch([*(pa.array(np.repeat(part.column(c).to_numpy(), n)) for c in ("anchor", "around", "copies")),
+                                   pa.array(np.concatenate([np.arange(k, dtype=np.int32) for k in n])),
+                                   pa.array(np.concatenate(hashes))],
                                   names=["anchor", "around", "copies", "first", "window"])
 
 
+def _find_listed(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Runs of windows that are in the list of their anchor."""
+    for batch in batches:
+        found = []
+        columns = (batch.column(c) for c in ("anchor", "around", "bytes", "windows"))
+        for anchor, around, string, listed in zip(*columns):
+            here = np.isin(_window_hashes(string.as_py(), length), listed.values.to_numpy())
+            bounds = np.flatnonzero(np.diff(np.concatenate([[0], here, [0]])))
+            found += [(anchor.as_py(), around.as_py(), int(a), int(b) - 1) for a, b in bounds.reshape(-1, 2)]
+        columns = list(zip(*found)) or [[]] * 4
+        types = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
+        yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=["anchor", "around", "first", "last"])
+
+
+def _crowded_marks(strings: DataFrame, length: int) -> DataFrame:
+    """Repeated windows of neighbourhoods of crowded anchors."""
+    hashed = "anchor long, around long, copies long, first int, window long"
+    counted = strings.mapInArrow(partial(_hash_windows, length=length), hashed).groupBy("anchor", "window").agg(
+        F.sum("copies").alias("n"))
+    repeated = stored(counted.where("n > 1").select("anchor", "window"), "repeated-windows")
+    sizes = repeated.groupBy("anchor").count()
+    lists = repeated.join(sizes.where(F.col("count") <= LISTED), "anchor").groupBy("anchor").agg(
+        F.collect_list("window").alias("windows"))
+    listed = strings.join(lists, "anchor").select("anchor", "around", "bytes", "windows").mapInArrow(
+        partial(_find_listed, length=length), MARKS)
+    many = sizes.where(F.col("count") > LISTED).select("anchor")
+    single = strings.join(many, "anchor").select(strings.columns).mapInArrow(partial(_hash_windows, length=length), hashed)
+    single = single.join(repeated, ["anchor", "window"]).select("anchor", "around", "first", F.col("first").alias("last"))
+    return listed.unionByName(single)
+
+
 def _remove(batches: Iterator[pa.RecordBatch], text: str, length: int, as_text: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = _text_buffers(batch.column("row").field(text))
@@ -303,11 +339,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     merged = (strings.where("not crowded").repartition("anchor").sortWithinPartitions("anchor")
               .mapInArrow(partial(_merge, length=length), MARKS))
-    windows = strings.where("crowded").mapInArrow(
-        partial(_hash_windows, length=length), "anchor long, around long, copies long, first int, window long")
-    repeated = windows.groupBy("anchor", "window").agg(F.sum("copies").alias("n")).where("n > 1").drop("n")
-    dealt = windows.join(repeated, ["anchor", "window"]).select("anchor", "around", "first", F.col("first").alias("last"))
-    marks = merged.unionByName(dealt)
+    marks = merged.unionByName(_crowded_marks(strings.where("crowded"), length))
 
     found = (places.join(marks, ["anchor", "around"])
              .select("doc", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last"))
