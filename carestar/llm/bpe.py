@@ -31,8 +31,8 @@ from carestar.llm.tables import extended, packed, unpacked
 
 # The split pattern that belongs to the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Entries of each table before it starts anew.
-TABLE = 400_000
+# Entries of the tables of transitions and of known pieces before they start anew.
+TABLE, KNOWN = 300_000, 300_000
 # Bytes read before settled tokens are emitted.
 LOOKAHEAD = 1024
 # Characters from which a text's pieces are listed one by one.
@@ -46,25 +46,34 @@ def read_ranks(spark: SparkSession, path: str) -> bytes:
     return bytes(spark.read.format("binaryFile").load(path).select("content").first()[0])
 
 
+@cache
+def read_tokens(rank_file: bytes) -> dict[int, bytes]:
+    """The bytes of each token id."""
+    lines = (line.split() for line in rank_file.splitlines() if line)
+    return {int(rank): base64.b64decode(token) for token, rank in lines}
+
+
 class Transducer:
     """Encodes pieces of text by merge ranks."""
 
     def __init__(self, rank_file: bytes):
-        lines = (line.split() for line in rank_file.splitlines() if line)
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.ranks = {token: rank for rank, token in read_tokens(rank_file).items()}
         self.starts = {token[:i] for token in self.ranks for i in range(1, len(token))}
         self._halves: dict[bytes, tuple[bytes, bytes] | None] = {}
-        self._pairs: dict[tuple[bytes, bytes], bool] = {}
         self._edges: tuple[dict, dict] = {}, {}
-        self._pieces: dict[str, list[int]] = {}
+        self._pieces: dict[str, bytes] = {}  # ids as little-endian 32-bit numbers
         self._restart()
 
     def _restart(self) -> None:
-        # A state: each place where a token may still begin, as the bytes read since and the token before it.
-        self._states: list[tuple[tuple[bytes, bytes], ...]] = [((b"", b""),)]
+        # A state: the last token, and each place before it where a longer token may still begin, as the
+        # bytes read since and what the token before it has that a merge across the border could take.
+        self._states: list[tuple[bytes, tuple[tuple[bytes, int], ...]]] = [(b"", ())]
         self._numbers = {self._states[0]: 0}
         self._steps: dict[int, tuple[int, bytes]] = {}
+        self._borders: dict[tuple[bytes, bytes], int] = {}
+        self._border_parts: list[tuple[tuple[bytes, float], ...]] = [()]
+        self._border_numbers = {(): 0}
+        self._pairs: dict[tuple[int, bytes], bool] = {}
 
     def halves(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two tokens whose merge makes ``token``; none for a byte or a token that merges never make."""
@@ -91,19 +100,21 @@ class Transducer:
             edges[token] = parts
         return edges[token]
 
-    def adjacent(self, left: bytes, right: bytes) -> bool:
-        """Whether BPE of both tokens' bytes gives just these tokens: no merge across the border comes first."""
-        pair = left, right
-        if pair not in self._pairs:
-            if len(self._pairs) >= TABLE:
-                self._pairs.clear()
-            self._pairs[pair] = self._no_merge_across(left, right)
-        return self._pairs[pair]
-
-    def _no_merge_across(self, left: bytes, right: bytes) -> bool:
+    def _border(self, left: bytes, byte: bytes) -> int:
+        """Number of the parts at the end of ``left`` that begin a token together with ``byte``."""
+        key = left, byte
+        if key not in self._borders:
+            parts = tuple(p for p in self._edge(left, 1) if p[0] + byte in self.ranks or p[0] + byte in self.starts) if left else ()
+            number = self._borders[key] = self._border_numbers.setdefault(parts, len(self._border_parts))
+            if number == len(self._border_parts):
+                self._border_parts.append(parts)
+        return self._borders[key]
+
+    def _stands(self, border: int, token: bytes) -> bool:
+        """Whether BPE keeps ``token`` after this border: no merge across it comes first."""
         rank_of = self.ranks.get
-        for a, a_taken in self._edge(left, 1):
-            for b, b_taken in self._edge(right, 0):
+        for b, b_taken in self._edge(token, 0):
+            for a, a_taken in self._border_parts[border]:
                 rank = rank_of(a + b)
                 if rank is not None and rank < a_taken and rank <= b_taken:
                     return False
@@ -112,14 +123,22 @@ class Transducer:
     def _step(self, state: int, byte: int) -> tuple[int, bytes]:
         """The state after one more byte, and the last token of what has been read."""
         added, last, places = bytes([byte]), b"", []
-        for read, before in self._states[state]:
+        ranks, starts, pairs = self.ranks, self.starts, self._pairs
+        before, known = self._states[state]
+        for read, border in (*known, (b"", self._border(before, added))):
             read += added
-            if not last and read in self.ranks and (len(read) == 1 or self.halves(read)) and (
-                    not before or self.adjacent(before, read)):
-                last = read
-            if read in self.starts:
-                places.append((read, before))
-        after = (*places, (b"", last))
+            if not last and read in ranks and (len(read) == 1 or self.halves(read)):
+                if not border:
+                    last = read
+                else:
+                    pair = border, read
+                    if (stands := pairs.get(pair)) is None:
+                        stands = pairs[pair] = self._stands(border, read)
+                    if stands:
+                        last = read
+            if read in starts:
+                places.append((read, border))
+        after = last, tuple(places)
         number = self._numbers.setdefault(after, len(self._states))
         if number == len(self._states):
             self._states.append(after)
@@ -147,7 +166,7 @@ class Transducer:
     def _settled(self, last: list[bytes], state: int) -> int:
         """The end of the tokens that every continuation contains."""
         paths = []
-        for read, _ in self._states[state]:
+        for read, _ in (*self._states[state][1], (b"", 0)):
             at = len(last) - len(read)
             path = {at}
             while at > 0:
@@ -164,24 +183,21 @@ class Transducer:
             at -= len(token)
         return out[::-1]
 
-    def _piece(self, piece: str) -> list[int]:
+    def _piece(self, piece: str) -> bytes:
         data = piece.encode()
         whole = self.ranks.get(data)
-        ids = [whole] if whole is not None else self.transduce(data)
+        ids = np.array([whole] if whole is not None else self.transduce(data), "<u4").tobytes()
         if len(piece) <= 32:
-            if len(self._pieces) >= TABLE:
+            if len(self._pieces) >= KNOWN:
                 self._pieces.clear()
             self._pieces[piece] = ids
         return ids
 
-    def encode(self, text: str, split: regex.Pattern) -> list[int]:
+    def encode(self, text: str, split: regex.Pattern) -> np.ndarray:
         """Token ids of a text, each match of ``split`` on its own."""
-        out: list[int] = []
-        known = self._pieces.get
-        short = len(text) < LONG_TEXT
-        for piece in split.findall(text) if short else (m.group() for m in split.finditer(text)):
-            out += known(piece) or self._piece(piece)
-        return out
+        known, new = self._pieces.get, self._piece
+        pieces = split.findall(text) if len(text) < LONG_TEXT else (m.group() for m in split.finditer(text))
+        return np.frombuffer(b"".join([known(p) or new(p) for p in pieces]), "<u4")
 
 
 class Utf8Stream:
@@ -217,11 +233,11 @@ def _transducer(rank_file: bytes) -> Transducer:
 
 def _encode(batches: Iterator[pa.RecordBatch], rank_file: bytes, split: str) -> Iterator[pa.RecordBatch]:
     transducer, pattern = _transducer(rank_file), regex.compile(split)
-    gc.set_threshold(200_000, 50, 100)  # the tables hold many small objects and no cycles
+    gc.set_threshold(1_000_000, 50, 100)  # the tables hold many small objects and no cycles
     for batch in batches:
         texts = batch.column("text")
         for at in range(0, len(texts), 500):
-            ids = [np.array(transducer.encode(t.as_py() or "", pattern), np.int32) for t in texts[at:at + 500]]
+            ids = [transducer.encode(t.as_py() or "", pattern).astype(np.int32) for t in texts[at:at + 500]]
             offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             yield pa.record_batch([batch.column("row")[at:at + 500],
                                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))],
@@ -249,7 +265,7 @@ def decode_stream(chunks: Iterable[np.ndarray], tokens: dict[int, bytes]) -> Ite
 
 
 def _decode(batches: Iterator[pa.RecordBatch], rank_file: bytes) -> Iterator[pa.RecordBatch]:
-    tokens = _transducer(rank_file).tokens
+    tokens = read_tokens(rank_file)
     for batch in batches:
         texts, counts, digests = [], [], []
         for one in batch.column("ids"):

@@ -42,8 +42,8 @@ GRAM = 16
 # Window starts handled at a time; their positions fit the low bits of a hash.
 BLOCK = 1 << 20
 # Bytes whose suffixes are merged at a time, and bytes of a shard.
-MERGE_BYTES = 4 << 20
-SHARD_BYTES = 1 << 20
+MERGE_BYTES = 2 << 20
+SHARD_BYTES = 1 << 19
 # An anchor with more different neighbourhoods than this is dealt out by window.
 CROWDED = 128
 # Repeated windows of an anchor that are looked up as one list.
