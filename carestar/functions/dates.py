@@ -6,17 +6,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# A date, or the beginning of one, and a time behind it.
+DATE = r"\d{4}(-\d{1,2}(-\d{1,2}"
+TIME = r"([T ]\d{1,2}:\d{1,2}(:\d{1,2}(\.\d*)?)?\s*(Z|[+-]\d{1,2}(:?\d{2})?)?)?"
+DATE_TIME = rf"^\s*{DATE}{TIME})?)?\s*$"
+
+
 def to_instant(text: Column) -> Column:
     """ISO-8601 text with an offset to a UTC timestamp; invalid text gives NULL.
 
-    A bare date becomes its midnight.  The session time zone must be UTC.
+    A bare date becomes its midnight, and a time without a date is invalid.  The
+    session time zone must be UTC.
     """
-    return text.try_cast("timestamp")
+    return F.when(text.rlike(DATE_TIME), text.try_cast("timestamp"))
 
 
 def to_tolerant_date(text: Column) -> Column:
     """Date text to a date; invalid text gives NULL, a bare year or year-month its first day."""
-    return text.try_cast("date")
+    return F.when(text.rlike(DATE_TIME), text.try_cast("date"))
 
 
 def age_years(birth: Column, end: Column) -> Column:

@@ -11,8 +11,13 @@ from pyspark.sql import functions as F
 
 
 def parse_document(text: Column) -> Column:
-    """Parse JSON text once; invalid text, and documents repeating a key, give NULL."""
-    return F.try_parse_json(text)
+    """Parse JSON text once; invalid text, and documents repeating a key, give NULL.
+
+    The parser stops after the first document, so the text is parsed as a list
+    of one: anything but blanks behind the document makes it invalid.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def field(doc: Column, path: str, dtype: str = "string") -> Column:
@@ -46,10 +51,13 @@ def text_value(doc: Column, path: str) -> Column:
     return F.when(json_type(doc, path) == F.lit("STRING"), field(doc, path, "string"))
 
 
+NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def as_number(doc: Column, path: str) -> Column:
     """A JSON number, or text that reads as a number with a decimal point, as double.
 
-    Booleans, objects and text such as ``72,5`` give NULL.
+    Booleans, objects and text such as ``72,5``, ``5d`` or ``NaN`` give NULL.
     """
     sub = variant_at(doc, path)
     kind = F.schema_of_variant(sub)
@@ -57,5 +65,5 @@ def as_number(doc: Column, path: str) -> Column:
     as_text = F.try_variant_get(sub, "$", "string")
     return (
         F.when(numeric, F.try_variant_get(sub, "$", "double"))
-        .when(kind == F.lit("STRING"), as_text.try_cast("double"))
+        .when((kind == F.lit("STRING")) & as_text.rlike(NUMBER), as_text.try_cast("double"))
     )

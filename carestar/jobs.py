@@ -297,6 +297,22 @@ def gate_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.gate_measures(wh, wh.table("reconciliation"))
 
 
+def visit_measures_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visit measures per recent year, visit class and patient age band."""
+    return measures.visit_measures_by_year(open_warehouse(spark, data_dir))
+
+
+def readings_unit_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vital-sign readings per measure and unit."""
+    return quality.readings_unit_mix(open_warehouse(spark, data_dir).fact_vitals)
+
+
+def location_directory_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Directory defects that multiply visits."""
+    wh = open_warehouse(spark, data_dir)
+    return quality.location_directory_audit(wh.location, wh.encounter)
+
+
 def quality_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = open_warehouse(spark, data_dir)
     return reports.quality_kpis(wh, wh.table("reconciliation"))

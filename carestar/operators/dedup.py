@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestar.operators.joins import BROADCAST_MAX_ROWS
+from carestar.operators.joins import checked_broadcast
 from carestar.operators.lineage import cut
 
 
-def first_version(df: DataFrame, key: str, order: list[str], max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def first_version(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     """One row per ``key``: the smallest under the columns ``order`` (ascending, in turn).
 
     Rows are often wide (whole files) and most keys occur once.  Only the
@@ -23,10 +23,9 @@ def first_version(df: DataFrame, key: str, order: list[str], max_rows: int = BRO
     repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_versions"))
                 .where(F.col("_versions") > 1).select(key))
     repeated = cut(repeated)  # computed once, then counted and joined
-    n_repeated = repeated.count()
-    side = F.broadcast(repeated) if n_repeated <= max_rows else repeated
+    side = checked_broadcast(repeated)
     single = df.join(side, key, "left_anti")
-    if n_repeated == 0:
+    if repeated.isEmpty():
         return single
     rest = [c for c in df.columns if c != key and c not in order]
     multi = df.join(side, key, "left_semi")

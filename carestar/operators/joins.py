@@ -1,39 +1,32 @@
-"""Join building blocks: size-checked broadcast, lookups, orphans."""
+"""Join building blocks: size-checked broadcast and orphans."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Lookup sides up to this many rows are shipped to every task instead of
+# Lookup sides up to this many bytes are shipped to every task instead of
 # shuffling the large side.  Above it the join is left to the planner.
-BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 << 20
+# What a row and each of its values take beside their text.
+ROW_BYTES, VALUE_BYTES = 32, 16
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
+def checked_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only when its rows take at most ``max_bytes``.
 
-    The bound is checked by counting at most ``max_rows + 1`` rows.  Larger
-    inputs are returned unmarked, so the planner picks a shuffle join (with AQE
-    splitting skewed partitions).
+    Every task adds up its own rows, so the check moves one number per task.
+    Larger inputs are returned unmarked, so the planner picks a shuffle join
+    (with AQE splitting skewed partitions).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    text = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in df.dtypes if kind in ("string", "binary")]
+    row = F.lit(ROW_BYTES + VALUE_BYTES * len(df.columns)).cast("long")
+    for size in text:
+        row = row + size
+    return F.broadcast(df) if (df.agg(F.sum(row)).first()[0] or 0) <= max_bytes else df
 
 
-def lookup(df: DataFrame, key: Column, table: DataFrame, table_key: str, how: str = "left",
-           max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``table`` on ``table[table_key] == key``; every match gives one row.
-
-    NULL keys never match.  With ``how="left"`` unmatched rows are kept with NULLs.
-    """
-    side = checked_broadcast(table, max_rows)
-    return df.join(side, key == side[table_key], how)
-
-
-def orphans(child: DataFrame, key: Column, parent_keys: DataFrame, parent_key: str,
-            max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def orphans(child: DataFrame, key: Column, parent_keys: DataFrame, parent_key: str) -> DataFrame:
     """Rows of ``child`` whose ``key`` equals no ``parent_key`` value (NULL keys included)."""
     keys = parent_keys.select(F.col(parent_key).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
     return child.join(keys, key == keys["_parent_key"], "left_anti")

@@ -32,6 +32,11 @@ def explode_entries(bronze: DataFrame) -> DataFrame:
     )
 
 
+# Stored entries lie in folders by this copy of the type: a folder name can't tell an empty type from none.
+TYPE_FOLDER = "type_folder"
+
+
 def of_type(entries: DataFrame, resource_type: str) -> DataFrame:
     """Entries of one type; on stored entries this reads a single partition folder."""
-    return entries.where(F.col("resource_type") == F.lit(resource_type))
+    rows = entries.where(F.col("resource_type") == F.lit(resource_type))
+    return rows.where(F.col(TYPE_FOLDER) == F.lit(resource_type)) if TYPE_FOLDER in entries.columns else rows

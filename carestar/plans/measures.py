@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from carestar.operators.joins import checked_broadcast
 from carestar.operators.ranking import top_n
-from carestar.plans.gold import CLINICAL, money_sum
+from carestar.plans.gold import CLINICAL, money_sum, year_spine
 
 
 def distinct_count(col: str, cond: Column | None = None) -> Column:
@@ -60,6 +60,16 @@ MEASURES: dict[str, Measure] = {
     "claims": Measure("fact_claim", rows),
     "records_loaded": Measure("records_per_type", lambda: F.sum("records").cast("bigint")),
     "files_loaded": Measure("loads_per_minute", lambda: F.sum("files").cast("bigint")),
+    "quarantined_issues": Measure("gate_figures", lambda: F.sum("quarantined_issues").cast("bigint")),
+    "duplicate_ids": Measure("gate_figures", lambda: F.sum("duplicate_resource_ids").cast("bigint")),
+    "records_lost": Measure("gate_figures", lambda: F.sum("typed_rows_missing").cast("bigint")),
+}
+
+# The column by which each fact joins the calendar dimension, whose column is ``year``.
+FACT_YEARS = {
+    "fact_encounter": "visit_year", "fact_condition": "onset_year", "fact_medication": "prescribed_year",
+    "fact_procedure": "performed_year", "fact_immunization": "vaccine_year", "fact_vitals": "measured_year",
+    "fact_claim": "billed_year",
 }
 
 # Columns a fact can be grouped or filtered by through a dimension.
@@ -76,12 +86,18 @@ def one_row(fact: DataFrame, names: list[str]) -> DataFrame:
 def _with_dimensions(wh, fact_name: str, wanted: list[str]) -> DataFrame:
     fact = getattr(wh, fact_name)
     have = set(fact.columns)
+    if "year" in wanted and fact_name in FACT_YEARS:
+        years = F.broadcast(year_spine(fact.sparkSession))  # one row per calendar year
+        fact = fact.join(years, F.col(FACT_YEARS[fact_name]) == years["year"], "left")
     need_patient = [c for c in wanted if c not in have and c in DIMENSION_COLUMNS["dim_patient"]]
     if "gender" in wanted and "gender" not in have:
         need_patient.append("gender")
     need_org = [c for c in wanted if c not in have and c in DIMENSION_COLUMNS["dim_organization"]]
     if need_patient and "patient_id" in have:
-        dim = wh.dim_patient.select("patient_id", *sorted(set(need_patient)))
+        # A patient delivered twice must not double the facts: the youngest age band's row holds.
+        columns = sorted(set(need_patient))
+        one = F.min_by(F.struct(*columns), F.struct("age_band_order", *[c for c in columns if c != "age_band_order"]))
+        dim = wh.dim_patient.groupBy("patient_id").agg(one.alias("one")).select("patient_id", "one.*")
         fact = fact.join(checked_broadcast(dim), "patient_id", "left")
     if need_org and "organization_id" in have:
         dim = wh.dim_organization.select("organization_id", *sorted(set(need_org)))
@@ -94,7 +110,7 @@ def measure_query(wh, measures: list[str], by: list[str] | None = None,
                   top: tuple[str, int] | None = None) -> DataFrame:
     """Evaluate named measures of one fact, grouped by fact or dimension columns.
 
-    ``include`` keeps rows whose column value is in a list (``None`` in the list
+    ``year`` is the calendar year that all facts share.  ``include`` keeps rows whose column value is in a list (``None`` in the list
     keeps NULLs); ``exclude`` drops them.  ``top=(measure, n)`` keeps the ``n``
     groups with the highest value of that measure, ties by the group columns.
     """
@@ -124,6 +140,12 @@ def _in(col: Column, values: list) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
+def visit_measures_by_year(wh, years: range = range(2000, 2023)) -> DataFrame:
+    """Visit measures per year, visit class and the patient's age band."""
+    names = [n for n, m in MEASURES.items() if m.fact == "fact_encounter"]
+    return measure_query(wh, names, by=["year", "visit_class", "age_band"], include={"year": list(years)})
+
+
 def patient_measures(wh) -> DataFrame:
     return one_row(wh.dim_patient, ["patients", "alive", "deceased", "average_age"])
 

@@ -97,7 +97,11 @@ def profile_field_fill(entries: DataFrame) -> DataFrame:
     fields = typed.select("resource_type", F.explode(field(_res(), "$", "map<string,variant>")).alias("field", "v"))
     filled = fields.where(~F.to_json(F.col("v")).isin("null", '""', "[]", "{}"))
     counts = filled.groupBy("resource_type", "field").agg(F.count(F.lit(1)).alias("filled"))
-    pct = F.bround(F.col("filled").cast("decimal(38,0)") * 100 / F.col("_records"), 1).cast("double")
+    # Tenths of a per cent in whole numbers, so that a half is exactly a half.
+    tenths = F.expr("(1000 * filled) div _records")
+    rest = 2 * (1000 * F.col("filled") - tenths * F.col("_records"))
+    up = (rest > F.col("_records")) | ((rest == F.col("_records")) & (tenths % 2 == 1))
+    pct = (tenths + up.cast("int")) / F.lit(10.0)
     return counts.join(totals, "resource_type").select("resource_type", "field", "filled", pct.alias("fill_pct"))
 
 
@@ -222,8 +226,8 @@ def profile_encounter_span(entries: DataFrame) -> DataFrame:
 # ---- links ------------------------------------------------------------------------------
 
 # A JSON string member named exactly "reference" in compact JSON text; group 1 is
-# the raw (still escaped) string content.
-REFERENCE_PATTERN = r'"reference":"((?:[^"\\]|\\.)*)"'
+# the raw (still escaped) string content.  The groups are possessive: a long link needs no stack.
+REFERENCE_PATTERN = r'"reference":"((?:[^"\\]++|\\.)*+)"'
 
 
 def extract_references(entries: DataFrame) -> DataFrame:

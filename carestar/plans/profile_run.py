@@ -63,7 +63,7 @@ def save_profile(wh, out_dir: str) -> DataFrame:
             out.append((name, done[0], done[1], "kept"))
             continue
         path = f"{out_dir}/{name}/{uuid.uuid4().hex}"
-        df.coalesce(1).write.json(path)
+        df.write.json(path)
         rows = spark.read.schema(df.schema).json(path).count()
         spark.createDataFrame([(f"{rows}\t{path}",)], "value string").coalesce(1).write.text(marker)
         out.append((name, rows, path, "saved"))

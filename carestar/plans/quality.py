@@ -6,7 +6,7 @@ once, with the offending value and a reason, next to the data.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carestar.functions.links import link_key
@@ -154,6 +154,29 @@ def duplicate_resource_ids(entries: DataFrame) -> DataFrame:
             .where(F.col("occurrences") > 1))
 
 
+def readings_unit_mix(vitals: DataFrame) -> DataFrame:
+    """Readings per measure and unit, and each unit's share of its measure: a second unit is a delivery to convert."""
+    units = vitals.groupBy("measure", "unit").agg(F.count(F.lit(1)).alias("readings"))
+    whole = F.sum("readings").over(Window.partitionBy("measure"))  # one row per unit
+    return units.select("measure", "unit", "readings", (F.col("readings") / whole).alias("unit_share"))
+
+
+def location_directory_audit(location: DataFrame, encounter: DataFrame) -> DataFrame:
+    """Locations that can multiply visits: those that share an identifier, and ``kind`` locations without one.
+
+    ``visits`` counts the visits that link the location.
+    """
+    sharing = location.where("link_key is not null").groupBy("link_key").agg(F.count(F.lit(1)).alias("sharing"))
+    visits = encounter.where("location_id is not null").groupBy("location_id").agg(
+        F.countDistinct("encounter_id").alias("visits"))
+    rows = location.join(sharing, "link_key", "left").join(visits, "location_id", "left")
+    defect = F.when(F.col("sharing") > 1, "shared identifier").when(
+        F.col("link_key").isNull() & (F.col("mode") == "kind"), "kind without identifier")
+    return rows.select("file_name", "location_id", "name", "link_key", defect.alias("defect"),
+                       F.coalesce("sharing", F.lit(1)).cast("bigint").alias("locations"),
+                       F.coalesce("visits", F.lit(0)).cast("bigint").alias("visits")).where("defect is not null")
+
+
 def files_without_one_patient(entries: DataFrame) -> DataFrame:
     return (entries.where(F.col("bundle_type") == F.lit("transaction"))
             .groupBy("file_name")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from carestar.operators.dedup import spread
 from carestar.plans import gold, profile, quality, silver
-from carestar.plans.entries import explode_entries
+from carestar.plans.entries import TYPE_FOLDER, explode_entries
 from carestar.session import configure, new_work_dir
 from carestar.sources.bronze import loaded_files, parse_bundles
 from carestar.sources.files import read_file_rows, read_table
@@ -139,8 +139,8 @@ class Warehouse:
         # Rebalance by type before writing: the planner splits the large types and
         # merges the small ones into files of the advisory size, instead of every
         # task writing one small file per type.
-        return self._stored("entries", lambda: explode_entries(self.bronze).hint("rebalance", "resource_type"),
-                            partition_by="resource_type")
+        return self._stored("entries", lambda: explode_entries(self.bronze).withColumn(
+            TYPE_FOLDER, F.col("resource_type")).hint("rebalance", "resource_type"), partition_by=TYPE_FOLDER)
 
     # ---- silver -----------------------------------------------------------------
     practitioner = property(lambda self: self.table("silver_practitioner"))
@@ -168,6 +168,7 @@ class Warehouse:
     dim_organization = property(lambda self: self.table("gold_dim_organization"))
     records_per_type = property(lambda self: self.table("gold_pipeline_records"))
     loads_per_minute = property(lambda self: self.table("gold_pipeline_loads"))
+    gate_figures = property(lambda self: self.table("reconciliation"))
 
 
 _OPEN: dict[tuple[str, str], Warehouse] = {}

@@ -9,6 +9,7 @@ distributed way; copying happens on executors, one task per group of files.
 from __future__ import annotations
 
 import math
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,6 +112,13 @@ def missing_after_copy(planned: DataFrame, landing: DataFrame) -> DataFrame:
     return planned.select("name").distinct().join(landing.select("name"), "name", "left_anti")
 
 
+def file_uri(path: str) -> str:
+    """A path as the file systems expect it: a plain absolute path, or a URI with everything but its scheme and
+    host percent-encoded.  ``path`` names its file as it is, accents, blanks, ``+`` and ``%`` included."""
+    scheme, found, rest = path.partition(":/")
+    return f"{scheme}:/{quote(rest)}" if found else f"file://{quote(path)}"
+
+
 def copy_files(plan: DataFrame, target_dir: str, files_per_task: int = 20) -> DataFrame:
     """Copy the ``copied`` and ``replaced`` files of a plan into ``target_dir``, byte for byte.
 
@@ -132,8 +140,8 @@ def copy_files(plan: DataFrame, target_dir: str, files_per_task: int = 20) -> Da
         for batch in batches:
             names, paths, actions, sizes = [], [], [], []
             for name, path, action in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                src_fs, src_path = pafs.FileSystem.from_uri(path)
-                dst_fs, dst_path = pafs.FileSystem.from_uri(f"{target}/{name}")
+                src_fs, src_path = pafs.FileSystem.from_uri(file_uri(path))
+                dst_fs, dst_path = pafs.FileSystem.from_uri(file_uri(f"{target}/{name}"))
                 written = 0
                 with src_fs.open_input_stream(src_path) as src, dst_fs.open_output_stream(dst_path) as dst:
                     while True:

@@ -17,8 +17,10 @@ FOLDER_SCHEMA = "entry array<struct<fullUrl: string, resource: struct<resourceTy
 def scan_json_records(files: DataFrame) -> DataFrame:
     """One row per entry of each file that is a JSON object with an ``entry`` array:
     ``file_name, full_url, resource_type``."""
-    doc = F.from_json(F.col("raw_text"), RECORD_SCHEMA, {"mode": "PERMISSIVE"})
-    return (files.select("file_name", F.explode(doc["entry"]).alias("e"))
+    # Read as a list of one, so that text behind the document makes it invalid.
+    listed = F.from_json(F.concat(F.lit("["), F.col("raw_text"), F.lit("]")), f"array<{RECORD_SCHEMA}>", {"mode": "PERMISSIVE"})
+    return (files.select("file_name", listed.alias("docs")).where(F.size("docs") == 1)
+            .select("file_name", F.explode(F.get("docs", F.lit(0))["entry"]).alias("e"))
             .select("file_name", F.col("e.fullUrl").alias("full_url"),
                     F.col("e.resource.resourceType").alias("resource_type")))
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +30,14 @@ BRONZE_OUTPUT = ["file_path", "file_name", "file_size", "file_modified", "bundle
                  "record_count", "is_valid_bundle"]
 
 
+# Late files are loaded whatever their age; by default a stream skips files a week older than the newest.
+ANY_AGE = "36500d"
+
+
 def file_rows_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of landed file rows kept as Parquet (one row per file version)."""
-    reader = spark.readStream.schema(FILE_ROW_SCHEMA).option("basePath", folder)
+    reader = spark.readStream.schema(FILE_ROW_SCHEMA).option("basePath", folder).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(f"{folder.rstrip('/')}/{glob}").select(*FILE_COLUMNS)
@@ -45,7 +50,7 @@ def landed_files_stream(spark: SparkSession, landing_dir: str, glob: str = "*.js
     Each micro-batch takes at most ``max_files_per_trigger`` files, oldest
     first, so a large backlog is loaded in bounded steps.
     """
-    reader = spark.readStream.option("pathGlobFilter", glob)
+    reader = spark.readStream.option("pathGlobFilter", glob).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.text(landing_dir, wholetext=True)
@@ -58,13 +63,22 @@ def landed_files_stream(spark: SparkSession, landing_dir: str, glob: str = "*.js
     )
 
 
+def finished_loads(spark: SparkSession, bronze_dir: str, load_id: int | None = None) -> list[str]:
+    """Folders of the loads, or of one load, that were written to the end.
+
+    Each attempt at a load writes a folder of its own, and Spark marks it when
+    the last file is in place.  What an interrupted attempt left is never read.
+    """
+    load = "*" if load_id is None else load_id
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{bronze_dir}/load_id={load}/attempt=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return [f.getPath().getParent().toString() for f in found]
+
+
 def read_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(bronze_dir)
-    except Exception as err:  # no micro-batch has committed yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+    """Every finished load, or None before the first."""
+    folders = finished_loads(spark, bronze_dir)
+    return spark.read.option("basePath", bronze_dir).parquet(*folders).drop("attempt") if folders else None
 
 
 def append_new_files(batch: DataFrame, bronze_dir: str, load_id: int) -> None:
@@ -72,13 +86,13 @@ def append_new_files(batch: DataFrame, bronze_dir: str, load_id: int) -> None:
 
     This is the body of every micro-batch, and can be called directly to load
     a batch of file rows.  A load writes into its own folder; when a restart
-    runs a load whose folder was already committed, nothing is written again,
-    and nothing is ever deleted.
+    runs a load that was finished, nothing is written again, and one that was
+    interrupted is written anew beside its remains.  Nothing is ever deleted.
     """
     spark = batch.sparkSession
-    out = f"{bronze_dir}/load_id={load_id}"
-    if read_bronze(spark, out) is not None:
-        return  # this load was committed before a restart; loading it again would duplicate it
+    if finished_loads(spark, bronze_dir, load_id):
+        return  # this load was finished before a restart; loading it again would duplicate it
+    out = f"{bronze_dir}/load_id={load_id}/attempt=a{uuid.uuid4().hex}"
     fresh = loaded_files(spread(batch))
     existing = read_bronze(spark, bronze_dir)
     if existing is not None:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
+import time
 
 from pyspark.sql import functions as F
 
 from carestar.plans.incremental import load_in_batches
 from carestar.plans.refresh import ingest_and_refresh, published_version, read_published
-from carestar.streaming.ingest import bronze_rows, file_rows_stream, ingest_new_files
+from carestar.streaming.ingest import append_new_files, bronze_rows, file_rows_stream, ingest_new_files
 from tests import fhir
 from tests.conftest import T0, bundle, file_rows, rows_of
 
@@ -135,3 +138,26 @@ def test_each_load_records_its_warning_count(spark, scratch):
     _ingest(spark, feed, root)
     warn = rows_of(spark.read.parquet(f"{root}/bronze_warnings"), "load_id", "files", "not_bundles")
     assert warn == [(0, 2, 1), (1, 1, 1)]
+
+
+def test_files_dated_long_before_the_last_load_are_loaded(spark, scratch):
+    feed, root = f"{scratch}/feed", f"{scratch}/lake"
+    _land(spark, feed, [("A_B_1.json", bundle([fhir.patient("p1")]))], 1)
+    assert _ingest(spark, feed, root).count() == 1
+    _land(spark, feed, [("C_D_2.json", bundle([fhir.patient("p2")]))], 2)
+    month_ago = time.time() - 30 * 86400
+    for name in glob.glob(f"{feed}/part=2/*"):
+        os.utime(name, (month_ago, month_ago))
+    assert rows_of(_ingest(spark, feed, root), "file_name") == [("A_B_1.json",), ("C_D_2.json",)]
+
+
+def test_an_interrupted_load_is_written_anew(spark, scratch):
+    bronze = f"{scratch}/bronze"
+    files = file_rows(spark, [(f"F_{i}_x.json", bundle([fhir.patient(f"p{i}")])) for i in range(3)])
+    append_new_files(files.limit(1), bronze, 0)
+    # made up for the test: the load stopped after its first file
+    for mark in glob.glob(f"{bronze}/load_id=0/attempt=*/_SUCCESS"):
+        os.rename(mark, mark + ".missing")
+    append_new_files(files, bronze, 0)
+    append_new_files(files, bronze, 0)
+    assert rows_of(bronze_rows(spark, bronze), "file_name") == [(f"F_{i}_x.json",) for i in range(3)]

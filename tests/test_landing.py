@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
 import os
 
+import pytest
+
 from carestar.sources import landing
 from tests.conftest import rows_of
 
@@ -26,24 +27,37 @@ def test_manifest_decodes_names_and_flags_directory_files(spark):
                    ("hospitalInformation1.json", 7, True), ("van Dam_X_3.json", 0, False)]
 
 
-def _brute_sample(rows, n):
-    ordered = sorted(rows, key=lambda r: (r[1], r[0].encode("utf-8")))
-    step = len(ordered) / n
-    return sorted({ordered[math.floor(i * step)][0] for i in range(n)})
-
-
-def test_sample_and_batches_match_brute_force(spark):
-    pairs = [(f"P{i:03d}_Q_{(i * 37) % 11}.json", (i * 7919) % 101) for i in range(137)]
-    pairs += [("hospitalInformation9.json", 50), ("practitionerInformation9.json", 60), ("Zed_Y_z.json", 3)]
-    manifest = landing.file_manifest(_objects(spark, pairs))
-    sample = sorted(r["name"] for r in landing.systematic_sample(manifest, 50).collect())
-    assert sample == _brute_sample(pairs, 50)
-    batches = {r["name"]: r["batch"] for r in landing.assign_batches(manifest, 50, 4).collect()}
-    first = set(sample) | {"hospitalInformation9.json", "practitionerInformation9.json"}
-    rest = sorted((n for n, _ in pairs if n not in first), key=lambda s: s.encode("utf-8"))
-    chunk = math.ceil(len(rest) / 4)
-    expected = {n: 1 for n in first} | {n: 2 + k // chunk for k, n in enumerate(rest)}
-    assert batches == expected
+def test_sample_takes_evenly_spaced_files_by_size(spark):
+    manifest = landing.file_manifest(_objects(spark, [("E_E_5.json", 50), ("A_A_1.json", 10), ("D_D_4.json", 40),
+                                                      ("B_B_2.json", 20), ("C_C_3.json", 30)]))
+    # places 0, floor(1.67) and floor(3.33) of five
+    assert rows_of(landing.systematic_sample(manifest, 3), "name") == [("A_A_1.json",), ("B_B_2.json",), ("D_D_4.json",)]
+
+
+def test_batches_hold_sample_and_directory_first_then_equal_chunks(spark):
+    names = [("A_A_1.json", 10), ("B_B_2.json", 20), ("C_C_3.json", 30), ("D_D_4.json", 40), ("E_E_5.json", 50),
+             ("hospitalInformation9.json", 60)]
+    manifest = landing.file_manifest(_objects(spark, names))
+    got = rows_of(landing.assign_batches(manifest, 2, 2), "name", "batch")
+    # the sample is places 0 and 3 of six
+    assert got == [("A_A_1.json", 1), ("B_B_2.json", 2), ("C_C_3.json", 2), ("D_D_4.json", 1), ("E_E_5.json", 3),
+                   ("hospitalInformation9.json", 1)]
+
+
+@pytest.mark.parametrize("scheme", ["", "file://"])
+def test_names_with_accents_blanks_and_signs_are_copied(spark, scratch, scheme):
+    source, target = f"{scratch}/source", f"{scratch}/target"
+    os.makedirs(source)
+    os.makedirs(target)
+    names = ["José van Dam_1.json", "A+B_C_2.json", "100%_X_3.json", "a#b?_Y_4.json"]
+    for name in names:
+        with open(f"{source}/{name}", "w") as f:
+            f.write(name)
+    rows = [(n, f"{scheme}{source}/{n}", "copied") for n in names]
+    plan = spark.createDataFrame(rows, "name string, path string, action string")
+    landing.copy_files(plan, scheme + target).collect()
+    assert sorted(os.listdir(target)) == sorted(names)
+    assert all(open(f"{target}/{n}").read() == n for n in names)
 
 
 def test_sample_of_fewer_files_than_n_repeats_nothing(spark):
