@@ -46,8 +46,8 @@ MERGE_BYTES = 2 << 20
 SHARD_BYTES = 1 << 19
 # An anchor with more different neighbourhoods than this is dealt out by window.
 CROWDED = 128
-# Repeated windows of an anchor that are looked up as one list.
-LISTED = 2048
+# Repeated windows of an anchor that are looked up as one list, and neighbourhoods for which a list is sent once.
+LISTED, SHARE = 1 << 16, 256
 
 ANCHORS = "doc long, start int, windows int, anchor long, around long"
 STRINGS = "anchor long, around long, copies long, crowded boolean, bytes binary"
@@ -253,12 +253,16 @@ def _hash_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
 
 
 def _find_listed(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Runs of windows that are in the list of their anchor."""
+    """Runs of windows that are in the list of their anchor, which comes before its neighbourhoods."""
+    listed = np.empty(0, np.int64)
     for batch in batches:
         found = []
-        columns = (batch.column(c) for c in ("anchor", "around", "bytes", "windows"))
-        for anchor, around, string, listed in zip(*columns):
-            here = np.isin(_window_hashes(string.as_py(), length), listed.values.to_numpy())
+        for anchor, around, string, windows in zip(*(batch.column(c) for c in ("anchor", "around", "bytes", "windows"))):
+            if windows.is_valid:
+                listed = np.sort(windows.values.to_numpy())
+                continue
+            hashes = _window_hashes(string.as_py(), length)
+            here = listed[np.minimum(np.searchsorted(listed, hashes), len(listed) - 1)] == hashes
             bounds = np.flatnonzero(np.diff(np.concatenate([[0], here, [0]])))
             found += [(anchor.as_py(), around.as_py(), int(a), int(b) - 1) for a, b in bounds.reshape(-1, 2)]
         columns = list(zip(*found)) or [[]] * 4
@@ -273,10 +277,16 @@ def _crowded_marks(strings: DataFrame, length: int) -> DataFrame:
         F.sum("copies").alias("n"))
     repeated = stored(counted.where("n > 1").select("anchor", "window"), "repeated-windows")
     sizes = repeated.groupBy("anchor").count()
-    lists = repeated.join(sizes.where(F.col("count") <= LISTED), "anchor").groupBy("anchor").agg(
-        F.collect_list("window").alias("windows"))
-    listed = strings.join(lists, "anchor").select("anchor", "around", "bytes", "windows").mapInArrow(
-        partial(_find_listed, length=length), MARKS)
+    shares = strings.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / SHARE).alias("shares"))
+    few = sizes.where(F.col("count") <= LISTED).join(shares, "anchor").select("anchor", "shares")
+    lists = repeated.join(few, "anchor").groupBy("anchor", "shares").agg(F.collect_list("window").alias("windows")).select(
+        "anchor", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"),
+        F.lit(None).cast("long").alias("around"), F.lit(None).cast("binary").alias("bytes"), "windows")
+    looking = strings.join(few, "anchor").select(
+        "anchor", F.pmod("around", "shares").alias("share"), "around", "bytes", F.lit(None).cast("array<long>").alias("windows"))
+    listed = (lists.unionByName(looking).repartition("anchor", "share")
+              .sortWithinPartitions("anchor", "share", F.col("around").asc_nulls_first())
+              .mapInArrow(partial(_find_listed, length=length), MARKS))
     many = sizes.where(F.col("count") > LISTED).select("anchor")
     single = strings.join(many, "anchor").select(strings.columns).mapInArrow(partial(_hash_windows, length=length), hashed)
     single = single.join(repeated, ["anchor", "window"]).select("anchor", "around", "first", F.col("first").alias("last"))
