@@ -32,11 +32,13 @@ from carestar.llm.tables import extended, packed, unpacked
 # The split pattern that belongs to the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Entries of the tables of transitions and of known pieces before they start anew.
-TABLE, KNOWN = 300_000, 300_000
+TABLE, KNOWN = 200_000, 200_000
 # Bytes read before settled tokens are emitted.
 LOOKAHEAD = 1024
 # Characters from which a text's pieces are listed one by one.
 LONG_TEXT = 1 << 20
+# Rows that a task hands over at a time.
+ROWS = 500
 # Tokens decoded at a time.
 STREAM = 1 << 16
 
@@ -236,10 +238,10 @@ def _encode(batches: Iterator[pa.RecordBatch], rank_file: bytes, split: str) ->
     gc.set_threshold(1_000_000, 50, 100)  # the tables hold many small objects and no cycles
     for batch in batches:
         texts = batch.column("text")
-        for at in range(0, len(texts), 500):
-            ids = [transducer.encode(t.as_py() or "", pattern).astype(np.int32) for t in texts[at:at + 500]]
+        for at in range(0, len(texts), ROWS):
+            ids = [transducer.encode(t.as_py() or "", pattern).astype(np.int32) for t in texts[at:at + ROWS]]
             offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            yield pa.record_batch([batch.column("row")[at:at + 500],
+            yield pa.record_batch([batch.column("row")[at:at + ROWS],
                                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))],
                                   names=["row", "ids"])
 
@@ -266,16 +268,18 @@ def decode_stream(chunks: Iterable[np.ndarray], tokens: dict[int, bytes]) -> Ite
 
 def _decode(batches: Iterator[pa.RecordBatch], rank_file: bytes) -> Iterator[pa.RecordBatch]:
     tokens = read_tokens(rank_file)
-    for batch in batches:
-        texts, counts, digests = [], [], []
-        for one in batch.column("ids"):
-            ids = one.values.to_numpy() if one.is_valid else np.empty(0, np.int32)
-            chunks = (ids[at:at + STREAM] for at in range(0, len(ids), STREAM))
-            texts.append("".join(decode_stream(chunks, tokens)))
-            counts.append(len(ids))
-            digests.append(hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest())
-        yield pa.record_batch([batch.column("row"), pa.array(texts, pa.string()), pa.array(counts, pa.int64()),
-                               pa.array(digests, pa.string())], names=["row", "decoded", "n_tokens", "ids_sha256"])
+    for whole in batches:
+        for at in range(0, whole.num_rows, ROWS):
+            batch = whole.slice(at, ROWS)
+            texts, counts, digests = [], [], []
+            for one in batch.column("ids"):
+                ids = one.values.to_numpy() if one.is_valid else np.empty(0, np.int32)
+                chunks = (ids[i:i + STREAM] for i in range(0, len(ids), STREAM))
+                texts.append("".join(decode_stream(chunks, tokens)))
+                counts.append(len(ids))
+                digests.append(hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest())
+            yield pa.record_batch([batch.column("row"), pa.array(texts, pa.string()), pa.array(counts, pa.int64()),
+                                   pa.array(digests, pa.string())], names=["row", "decoded", "n_tokens", "ids_sha256"])
 
 
 def decode(encoded: DataFrame, rank_file: bytes) -> DataFrame:
