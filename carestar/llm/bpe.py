@@ -41,6 +41,8 @@ LONG_TEXT = 1 << 20
 ROWS = 500
 # Tokens decoded at a time.
 STREAM = 1 << 16
+# Columns that decoding adds.
+DECODED = [StructField("decoded", StringType()), StructField("n_tokens", LongType()), StructField("ids_sha256", StringType())]
 
 
 def read_ranks(spark: SparkSession, path: str) -> bytes:
@@ -288,8 +290,24 @@ def decode(encoded: DataFrame, rank_file: bytes) -> DataFrame:
     Null ids decode to an empty text.  The digest is that of the ids as
     little-endian unsigned 32-bit numbers.
     """
-    added = [StructField("decoded", StringType()), StructField("n_tokens", LongType()),
-             StructField("ids_sha256", StringType())]
     rows = packed(encoded).withColumn("ids", F.col("row")["ids"])
-    out = rows.mapInArrow(partial(_decode, rank_file=rank_file), extended(encoded, added))
-    return unpacked(out, encoded, [f.name for f in added])
+    out = rows.mapInArrow(partial(_decode, rank_file=rank_file), extended(encoded, DECODED))
+    return unpacked(out, encoded, [f.name for f in DECODED])
+
+
+def _round_trip(batches: Iterator[pa.RecordBatch], rank_file: bytes, split: str) -> Iterator[pa.RecordBatch]:
+    for encoded in _encode(batches, rank_file, split):
+        for batch in _decode([encoded], rank_file):  # one, as neither holds more than ROWS rows
+            yield pa.record_batch([batch.column("row"), encoded.column("ids"), *batch.columns[1:]],
+                                  names=["row", "ids", *batch.schema.names[1:]])
+
+
+def round_trip(docs: DataFrame, rank_file: bytes, text: str = "text", split: str = SPLIT) -> DataFrame:
+    """What :func:`decode` makes of :func:`encode`, in one Python process per task instead of two.
+
+    Each process keeps the transducer's tables, so this halves the memory they take on an executor.
+    """
+    added = [StructField("ids", ArrayType(IntegerType())), *DECODED]
+    rows = packed(docs).withColumn("text", F.col("row")[text].cast("string"))
+    out = rows.mapInArrow(partial(_round_trip, rank_file=rank_file, split=split), extended(docs, added))
+    return unpacked(out, docs, [f.name for f in added])

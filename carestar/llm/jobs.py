@@ -34,7 +34,7 @@ def token_ids(spark: SparkSession, data_dir: str, rank_file: str | None = None)
     """Each document encoded to byte-level BPE tokens and decoded again, as digests."""
     ranks = bpe.read_ranks(spark, rank_file or default_ranks())
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    decoded = bpe.decode(bpe.encode(docs, ranks).drop("text"), ranks)
+    decoded = bpe.round_trip(docs, ranks)
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 

@@ -47,9 +47,8 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def tokenised(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of each document, and whether they decode to its text."""
     ranks = bpe.read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    decoded = bpe.decode(bpe.encode(docs, ranks), ranks)
-    return decoded.select("doc_id", "lang", "source", "ids", "n_tokens",
-                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("decodes"))
+    return bpe.round_trip(docs, ranks).select(
+        "doc_id", "lang", "source", "ids", "n_tokens", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("decodes"))
 
 
 STAGES = [

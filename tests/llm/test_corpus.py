@@ -111,6 +111,7 @@ def test_tokens_equal_the_library_and_decode(spark, docs, texts):
     known = tiktoken.Encoding("own", pat_str=bpe.SPLIT, special_tokens={},
                               mergeable_ranks={t: r for r, t in bpe.read_tokens(ranks).items()})
     rows = bpe.decode(bpe.encode(docs, ranks), ranks).collect()
+    assert sorted(map(repr, bpe.round_trip(docs, ranks).select(rows[0].__fields__).collect())) == sorted(map(repr, rows))
     expected = Counter((t or "", tuple(known.encode_ordinary(t or ""))) for t in texts)
     assert Counter((r["decoded"], tuple(r["ids"])) for r in rows) == expected
     counted = wordpiece.count_tokens(docs, ranks).collect()
