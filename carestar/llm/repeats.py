@@ -334,13 +334,15 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     key = F.xxhash64(F.col(doc_id), F.col(text)).alias("doc")
     texts = docs.where(F.length(text) > 0).select(key, F.col(text).cast("string").alias("text"))
     anchors = stored(texts.mapInArrow(partial(_find_anchors, length=length), ANCHORS), "anchors")
-    twice = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Counts by anchor are stored before they are joined: beside a plain table, Spark can split a crowded anchor's rows.
+    twice = stored(anchors.groupBy("anchor").count().where("count > 1").select("anchor"), "anchors-twice")
     places = stored(anchors.join(twice, "anchor"), "anchor-places")
 
-    different = places.groupBy("anchor", "around").agg(
+    different = stored(places.groupBy("anchor", "around").agg(
         F.first("doc").alias("doc"), F.first("start").alias("start"), F.first("windows").alias("windows"),
-        F.count(F.lit(1)).alias("copies"))
-    crowded = different.groupBy("anchor").count().where(F.col("count") > CROWDED).select("anchor", F.lit(True).alias("crowded"))
+        F.count(F.lit(1)).alias("copies")), "different-neighbourhoods")
+    crowded = stored(different.groupBy("anchor").count().where(F.col("count") > CROWDED)
+                     .select("anchor", F.lit(True).alias("crowded")), "crowded-anchors")
     wanted = (different.join(crowded, "anchor", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False)))
               .groupBy("doc").agg(F.collect_list(F.struct("anchor", "around", "copies", "crowded", "start", "windows"))
                                   .alias("places")))
