@@ -171,3 +171,26 @@ def test_load_history_laws(spark):
     mb = (Decimal(sum(r["file_size"] for r in bronze)) / Decimal(1_000_000)).quantize(Decimal("0.1"), ROUND_HALF_UP)
     assert loads[0]["megabytes"] == float(mb)
     assert rows_of(reports.load_history(wh), "files") == [(len(bronze),)]
+
+
+def test_one_row_measures_and_quality_figures(spark):
+    bmi = [fhir.observation(f"o{v}", "p1", "e1", valueQuantity={"value": v, "unit": "kg/m2"}) for v in (20, 22)]
+    height = fhir.observation("o3", "p1", "e1", code="8302-2", valueQuantity={"value": 170, "unit": "cm"})
+    records = [fhir.patient("p1"), fhir.encounter("e1", "p1"), *bmi, height, fhir.observation("o-none", "p1", "e1"),
+               fhir.claim("c1", "p1", "e1"), fhir.claim("c2", "p1", "e1", total=50.5), fhir.claim("c3", "p1", "e1", total=None),
+               fhir.condition("k1", "p1", "e1"), fhir.condition("k1", "p1", "e1")]
+    # two organisations share a key, so the visit gives two typed rows
+    shared = fhir.directory([fhir.organization("o1", "org-key-1"), fhir.organization("o2", "org-key-1")],
+                            [fhir.location("l1", "loc-key-1")], [fhir.practitioner("d1", "111")])
+    wh = Warehouse(spark, file_rows=file_rows(spark, [("Ann_Example_p1.json", bundle(records)), *shared]))
+    recon = wh.table("reconciliation")
+    assert measures.vital_measures(wh).first().asDict() == {"readings": 3, "average_value": None}
+    one_measure = wh.fact_vitals.where(F.col("value") < 100)
+    assert measures.one_row(one_measure, ["readings", "average_value"]).first().asDict() == {
+        "readings": 2, "average_value": 21.0}
+    claims = measures.claim_measures(wh).first()
+    assert (float(claims["claim_amount_usd"]), claims["claims"]) == (150.5, 3)
+    assert measures.load_measures(wh).first().asDict() == {"records_loaded": 15, "files_loaded": 3}
+    gate = {"quarantined_issues": 1, "duplicate_ids": 1, "records_lost": 1}
+    assert measures.gate_measures(wh, recon).first().asDict() == gate
+    assert reports.quality_kpis(wh, recon).first().asDict() == {"files_loaded": 3, "records_loaded": 15, **gate}
