@@ -278,7 +278,7 @@ def _crowded_marks(strings: DataFrame, length: int) -> DataFrame:
     repeated = stored(counted.where("n > 1").select("anchor", "window"), "repeated-windows")
     sizes = repeated.groupBy("anchor").count()
     shares = strings.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / SHARE).alias("shares"))
-    few = sizes.where(F.col("count") <= LISTED).join(shares, "anchor").select("anchor", "shares")
+    few = stored(sizes.where(F.col("count") <= LISTED).join(shares, "anchor").select("anchor", "shares"), "listed-anchors")
     lists = repeated.join(few, "anchor").groupBy("anchor", "shares").agg(F.collect_list("window").alias("windows")).select(
         "anchor", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"),
         F.lit(None).cast("long").alias("around"), F.lit(None).cast("binary").alias("bytes"), "windows")
