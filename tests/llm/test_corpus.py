@@ -203,6 +203,16 @@ def test_quotes_link_replies(spark):
         0: (None, "Shall we meet?\nOn Monday."), 1: (0, "Yes."), 2: (1, "Good."), 3: (0, "or Tuesday"), 4: (None, ""), 5: (None, "")}
 
 
+def test_partial_quotes_link_replies(spark):
+    # made-up mails
+    rows = [("c", 0, "Hello all.\nThe room is booked.\nBring the plans.\n\nLunch is at\nnoon in the hall."), ("c", 1, "Fine."),
+            ("c", 2, "> The room is booked.\n> Bring the plans.\nWhich ones?"), ("c", 3, "> Lunch is at noon\n> in the hall.\nGood."),
+            ("c", 4, "> Which ones?\n> Not written by anyone.\nAll."), ("c", 5, "> Not written either.\nNo.")]
+    mails = spark.createDataFrame(rows, "conv_id string, turn int, text string").withColumn("role", F.lit("a"))
+    got = {r["turn"]: (r["reply_to"], r["n_quotes"]) for r in quotes.link_replies(mails).collect()}
+    assert got == {0: (None, 0), 1: (None, 0), 2: (0, 1), 3: (0, 1), 4: (2, 1), 5: (None, 0)}
+
+
 def test_licence_notices(spark):
     rows = [(1, "Hello.\nReleased under the MIT License.\nBye"), (2, "licensed under the apache license version 2.0"), (3, None),
             (4, ""), (5, "The licence of this work is unclear."), (6, "Released under  the **MIT** License")]
