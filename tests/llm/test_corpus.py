@@ -220,6 +220,16 @@ def test_licence_notices(spark):
     assert sorted((r["doc_id"], r["licence"], round(r["dice"], 2)) for r in got) == [(1, "MIT", 1.0), (2, "Apache-2.0", 1.0), (6, "MIT", 1.0)]
 
 
+def test_notices_within_longer_lines(spark):
+    # made-up texts
+    rows = [(1, "(c) 2021 Jane Doe. All code released under the MIT License."),
+            (2, "word " * 3000 + "Licensed under CC BY 4.0. " + "more " * 3000 + "Released under the MIT License. Released under the MIT License.")]
+    got = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["licence"], r["passage"]) for r in got) == [
+        (1, "MIT", "released under the MIT License."), (2, "CC-BY-4.0", "Licensed under CC BY 4.0."),
+        (2, "MIT", "Released under the MIT License."), (2, "MIT", "Released under the MIT License.")]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert repeats.remove_repeats(none).count() == simhash.near_duplicates(none).count() == quality.judge(none).count() == 0
