@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +24,42 @@ NOTICES = {
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
     "CC0-1.0": ["Released under CC0 1.0 Universal."],
 }
+# The notice that the GNU licences ask for at the head of each file.
+GNU_HEADER = (
+    "This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} Public License "
+    "as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version. "
+    "This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+    "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {kind} Public License for more details.")
+HEADERS = {
+    "Apache-2.0": [
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the '
+        "License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable "
+        'law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES '
+        "OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and "
+        "limitations under the License."],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."],
+    "GPL-2.0-or-later": [GNU_HEADER.format(work="program", kind="General", version="2")],
+    "GPL-3.0-or-later": [GNU_HEADER.format(work="program", kind="General", version="3")],
+    "LGPL-2.1-or-later": [GNU_HEADER.format(work="library", kind="Lesser General", version="2.1")],
+    "LGPL-3.0-or-later": [GNU_HEADER.format(work="library", kind="Lesser General", version="3")],
+    "AGPL-3.0-or-later": [GNU_HEADER.format(work="program", kind="Affero General", version="3")],
+}
+TEXTS = Path(__file__).parent / "licence_texts"
 THRESHOLD = 0.8
 
 
+def known_notices() -> dict[str, list[str]]:
+    """Short notices, standard headers and full texts, by SPDX identifier."""
+    found = {k: [*v] for k, v in NOTICES.items()}
+    for licence, headers in HEADERS.items():
+        found.setdefault(licence, []).extend(headers)
+    for file in sorted(TEXTS.glob("*.txt")):
+        found.setdefault(file.stem, []).append(file.read_text(encoding="utf-8"))
+    return found
+
+
 def _pieces(text: Column) -> Column:
     """A text cut before each word: letters and digits in a row, with what follows them."""
     return F.filter(F.split(text, r"(?<![\p{L}\p{N}])(?=[\p{L}\p{N}])"), lambda p: p.rlike(r"^[\p{L}\p{N}]"))
@@ -73,7 +107,7 @@ def find_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n
     equals, the first licence by name).  Texts that are null, empty or without
     notices give no rows; repeated rows and notices give a row each.
     """
-    notices = NOTICES if notices is None else notices
+    notices = known_notices() if notices is None else notices
     session = docs.sparkSession
     listed = session.createDataFrame([(k, n) for k, own in sorted(notices.items()) for n in own], "licence string, notice string")
     rows = listed.select("licence", _pairs(_words(F.col("notice"))).alias("pairs")).where(F.size("pairs") > 0).collect()
@@ -112,7 +146,7 @@ def find_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n
     spread = spread.withColumn("first", F.greatest(F.col("at") - F.col("more"), F.lit(0)))
     spread = spread.withColumn("window", F.slice("pairs", F.col("first") + 1, F.col("length") + 2 * F.col("more")))
     spread = spread.withColumns({"shared": F.array_intersect("window", "own"), "back": F.array_intersect(F.reverse("window"), "own")})
-    spread = spread.where(F.size("shared") >= threshold * F.col("length") / (2 * ratio)).withColumns({
+    spread = spread.where(F.size("shared") >= threshold * F.size("own") / 2).withColumns({
         "start": (F.col("first") + F.array_position("window", F.get("shared", F.lit(0))) - 1).cast("int"),
         "stop": (F.col("first") + F.size("window") - F.array_position(F.reverse("window"), F.get("back", F.lit(0))) + 1).cast("int")})
     within = F.array_distinct(F.slice("pairs", F.col("start") + 1, F.col("stop") - F.col("start")))

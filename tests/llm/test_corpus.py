@@ -220,6 +220,18 @@ def test_licence_notices(spark):
     assert sorted((r["doc_id"], r["licence"], round(r["dice"], 2)) for r in got) == [(1, "MIT", 1.0), (2, "Apache-2.0", 1.0), (6, "MIT", 1.0)]
 
 
+def test_full_licence_texts_and_headers(spark):
+    gpl = """# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\n#\n# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of\n# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the\n# GNU General Public License for more details."""
+    full = {f.stem: f.read_text(encoding="utf-8") for f in licences.TEXTS.glob("*.txt")}
+    rows = [("GPL-3.0-or-later", gpl + "\nimport os")] + [(k, f"Copyright 2021 Jane Doe\n\n{t}\nThe end.") for k, t in full.items()]
+    got = licences.find_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert {"MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-3.0-only"} <= set(full)
+    longest = {r["doc_id"]: r["licence"] for r in sorted(got, key=lambda r: len(r["passage"]))}
+    assert longest == {k: k for k, _ in rows}
+
+
 def test_notices_within_longer_lines(spark):
     # made-up texts
     rows = [(1, "(c) 2021 Jane Doe. All code released under the MIT License."),
