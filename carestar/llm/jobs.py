@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestar.llm import bpe, language, licences, mixing, quality, repeats, search, simhash, wordpiece
+from carestar.llm import (alignment, bpe, divergence, language, licences, mixing, passages, quality, repeats, search, simhash,
+                          wordpiece)
 from carestar.llm.tables import read_table
 
 
@@ -69,3 +70,22 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in documents."""
     return licences.find_licences(read_table(spark, data_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers align in each document, and how usual their links are."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    files = [alignment.read_file(spark, os.path.join(folder, name)) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return alignment.link_figures(read_table(spark, data_dir, "documents"), *files)
+
+
+def without_earlier_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 50 words that an earlier one holds."""
+    docs = passages.remove_earlier_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"), window=50)
+    return docs.select("doc_id", "n_words", F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"]).alias("n_removed"),
+                       F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the word use of sources differs within each language, and in which words."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents").select("lang", "source", "text"))
