@@ -189,11 +189,11 @@ def _match(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Record
     for _, shard in groupby(rows, key=lambda r: r[0]):
         automaton, pieces, found = SuffixAutomaton(), [], []
         for _, equal in groupby(shard, key=lambda r: r[1]):
-            texts = [(piece, text.split()) for _, _, piece, text in equal]
-            for piece, words in texts:
+            texts = {piece: text.split() for _, _, piece, text in equal}  # a repeated row brings its stretches again
+            for piece, words in texts.items():
                 pieces.append(piece)
                 found.append(spans([(i + 1 - window, i + 1) for i, n in enumerate(automaton.matches(words)) if n >= window]))
-            for _, words in texts:
+            for words in texts.values():
                 automaton.add(words)
         yield pa.record_batch([pa.array(pieces, pa.binary()), pa.array(found, ARROW_SPANS)],
                               names=["piece", "held"])
@@ -202,8 +202,8 @@ def _match(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Record
 def repeated_spans(texts: DataFrame, window: int, core: int, crowded: int) -> DataFrame:
     """The word ranges of each text that windows of texts with a smaller rank cover.
 
-    ``texts`` has a unique ``row``, a ``rank`` and the UTF-8 bytes ``text``.  Returns
-    ``row`` and ``spans``, in no order; texts without a span are absent.
+    ``texts`` has a ``row`` that names the text, a ``rank`` and the UTF-8 bytes
+    ``text``.  Returns ``row`` and ``spans``, in no order; texts without a span are absent.
     """
     row_type = texts.schema["row"].dataType.simpleString()
     found = stored(texts.mapInArrow(partial(_stretches, window=window, core=core),
@@ -262,10 +262,12 @@ def remove_earlier_passages(docs: DataFrame, window: int = 50, crowded: int = CR
     ranges of words taken out.  A null ``text`` has no words.  Columns of ``docs``
     with these names are replaced; every row gives a row.
     """
-    rows = packed(docs).select(F.monotonically_increasing_id().alias("row"), F.col("row").alias("doc"))
-    rows = stored(rows.select("row", "doc", F.coalesce(F.col("doc.doc_id").cast("long"), F.lit(LAST)).alias("rank")), "numbered-documents")
-    texts = rows.select("row", "rank", F.col("doc.text").cast("binary").alias("text"))
+    rank = F.coalesce(F.col("row.doc_id").cast("long"), F.lit(LAST))
+    # Rows with the same id and text share their spans, so this key is enough and no numbered copy is stored.
+    rows = packed(docs).select(F.struct(rank.alias("rank"), F.xxhash64("row.text").alias("text")).alias("key"),
+                               F.col("row").alias("doc"), F.col("row.text").cast("binary").alias("text"))
+    texts = rows.select(F.col("key").alias("row"), F.col("key.rank").alias("rank"), "text")
     found = repeated_spans(texts, window, window // 2, crowded)
     out = extended(docs, [StructField("kept", StringType()), StructField("n_words", LongType()), StructField("removed", SPANS)])
-    cut = rows.join(found, "row", "left").select("doc", F.col("doc.text").cast("binary").alias("text"), "spans").mapInArrow(_without, out)
+    cut = rows.join(found.withColumnRenamed("row", "key"), "key", "left").select("doc", "text", "spans").mapInArrow(_without, out)
     return unpacked(cut, docs, ["kept", "n_words", "removed"])
