@@ -350,19 +350,27 @@ def refresh_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_and_refresh(spark, data_dir, new_work_dir(spark, "refresh"), glob=FILE_TABLE_GLOB)
 
 
-def incremental_batch_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land and load the files batch by batch (as planned from the source listing),
-    refreshing after each load; one row per batch."""
+def _batch_loads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Land and load the files batch by batch, as planned from the source listing."""
     from carestar.plans.incremental import load_in_batches
     from carestar.session import new_work_dir
 
-    batches = _batch_plan(spark, data_dir)
     # files in no planned batch (re-delivered copies) land after the last planned batch
     unplanned = 2 + landing.DEFAULT_LATER_BATCHES
-    return load_in_batches(spark, read_file_rows(spark, data_dir), batches, new_work_dir(spark, "batches"),
+    return load_in_batches(read_file_rows(spark, data_dir), _batch_plan(spark, data_dir), new_work_dir(spark, "batches"),
                            unplanned_batch=unplanned)
 
 
+def incremental_batch_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files and records of each batch, and whether the tables were published after it."""
+    return _batch_loads(spark, data_dir)[0]
+
+
+def table_changes_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that each table had, gained and lost with every batch."""
+    return _batch_loads(spark, data_dir)[1]
+
+
 def profile_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save every profile section as JSON, skipping sections already saved."""
     from carestar.plans.profile_run import save_profile

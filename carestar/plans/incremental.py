@@ -1,47 +1,50 @@
-"""Load landed files batch by batch, refreshing after each load."""
+"""Load landed files batch by batch, bringing the tables up to date after each load."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestar.functions.text import percent_decode
 from carestar.operators.joins import checked_broadcast
-from carestar.operators.lineage import cut
-from carestar.plans.refresh import refresh
+from carestar.operators.rules import union_all
+from carestar.plans.changes import LoadedTables
 from carestar.sources.bronze import loaded_files
 from carestar.streaming.ingest import append_new_files, bronze_rows
 
-RESULT_SCHEMA = ("batch int, new_files bigint, new_records bigint, total_files bigint, total_records bigint, "
-                 "published boolean")
 
+def arrive(file_rows: DataFrame, batches: DataFrame, folder: str, unplanned_batch: int | None = None) -> list[int]:
+    """Land the file rows in ``folder``, a part for each batch, and return the batches that have files.
 
-def load_in_batches(spark: SparkSession, file_rows: DataFrame, batches: DataFrame, root: str,
-                    unplanned_batch: int | None = None) -> DataFrame:
-    """Load the files of each batch in turn into one bronze, refreshing after each.
-
-    ``batches`` maps decoded file names to batch numbers; loaded files whose
-    name is in no batch (re-delivered copies, say) load last.  Each load goes
-    through the same append step as a stream micro-batch, so files of an
-    earlier batch are never loaded again.
+    ``batches`` maps decoded file names to batch numbers.  Files whose name is in no
+    batch (re-delivered copies, say) come last.
     """
-    files = loaded_files(file_rows)
-    named = files.withColumn("name", percent_decode(F.col("file_name")))
-    batch_of = checked_broadcast(batches.select("name", "batch"))
     last = batches.agg(F.max("batch")).first()[0] or 0
     other = unplanned_batch if unplanned_batch is not None else last + 1
-    tagged = named.join(batch_of, "name", "left").withColumn("batch", F.coalesce("batch", F.lit(other)))
-    planned = cut(tagged.drop("name"))
-    present = sorted(r[0] for r in planned.select("batch").distinct().collect())
-    bronze_dir = f"{root}/bronze"
-    results = []
-    total_files = total_records = 0
-    for b in present:
-        append_new_files(planned.where(F.col("batch") == b).drop("batch"), bronze_dir, b)
-        run = refresh(spark, bronze_rows(spark, bronze_dir), root).select(
-            "files_in_bronze", "records_in_bronze", "published").first()
-        files_now, records_now = run["files_in_bronze"], run["records_in_bronze"] or 0
-        results.append((b, files_now - total_files, records_now - total_records, files_now, records_now,
-                        bool(run["published"])))
-        total_files, total_records = files_now, records_now
-    return spark.createDataFrame(results, RESULT_SCHEMA)
+    named = loaded_files(file_rows).withColumn("name", percent_decode(F.col("file_name")))
+    tagged = named.join(checked_broadcast(batches.select("name", "batch")), "name", "left")
+    tagged.withColumn("batch", F.coalesce("batch", F.lit(other))).drop("name").write.partitionBy("batch").parquet(folder)
+    return sorted(r[0] for r in file_rows.sparkSession.read.parquet(folder).select("batch").distinct().collect())
+
+
+def load_in_batches(file_rows: DataFrame, batches: DataFrame, root: str,
+                    unplanned_batch: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Load the files of each batch in turn into one bronze and update every table after each.
+
+    Each load goes through the same append step as a stream micro-batch and reads only
+    its own files.  Returns the files and records of each load, and what every table
+    gained and lost by it.
+    """
+    spark = file_rows.sparkSession
+    tables, bronze_dir = LoadedTables(spark, f"{root}/tables"), f"{root}/bronze"
+    loads, changes = [], []
+    for batch in arrive(file_rows, batches, f"{root}/landing", unplanned_batch):
+        append_new_files(spark.read.parquet(f"{root}/landing/batch={batch}"), bronze_dir, batch)
+        bronze = bronze_rows(spark, bronze_dir)
+        changes.append(tables.apply(batch, bronze.where(F.col("load_id") == batch), bronze).select(F.lit(batch).alias("batch"), "*"))
+        size = bronze.groupBy().agg(
+            F.count_if(F.col("load_id") == batch), F.coalesce(F.sum(F.when(F.col("load_id") == batch, F.col("record_count"))), F.lit(0)),
+            F.count(F.lit(1)), F.coalesce(F.sum("record_count"), F.lit(0)))
+        loads.append((batch, *size.first(), tables.loads[batch]["published"]))
+    kinds = "batch int, new_files bigint, new_records bigint, total_files bigint, total_records bigint, published boolean"
+    return spark.createDataFrame(loads, kinds), union_all(changes)

@@ -78,10 +78,14 @@ def fail_rules(wh) -> DataFrame:
     return union_all(parts).select("table_name", "rule", "failed", (F.col("failed") == 0).alias("passed"))
 
 
-def quarantine_directory_links(wh) -> DataFrame:
-    """Rule Q3: directory links that resolve to nothing."""
+def quarantine_directory_links(wh, known=None) -> DataFrame:
+    """Rule Q3: directory links that resolve to nothing.
+
+    The records of ``wh`` are judged by the directory of ``known``, by default its own.
+    """
+    known = known or wh
     enc = wh.encounter
-    loc = wh.location
+    loc = known.location
     parts = [
         _rows(enc.where(F.col("practitioner_link").isNotNull() & F.col("practitioner_id").isNull()),
               "Q3", "Encounter", "encounter_id", "practitioner", F.col("practitioner_link"), NO_PRACTITIONER),
@@ -96,11 +100,11 @@ def quarantine_directory_links(wh) -> DataFrame:
         missing = orphans_any_key(linked, link_key(linked["location_link"]), loc, ["link_key", "location_id"])
         parts.append(_rows(missing, "Q3", rtype, rid, "location", F.col("location_link"), NO_LOCATION))
     mr = wh.medication_request.where(F.col("requester_npi").isNotNull())
-    parts.append(_rows(orphans(mr, mr["requester_npi"], wh.practitioner, "npi"),
+    parts.append(_rows(orphans(mr, mr["requester_npi"], known.practitioner, "npi"),
                        "Q3", "MedicationRequest", "medication_request_id", "requester", F.col("requester_link"),
                        NO_PRACTITIONER))
     cl = wh.claim.where(F.col("provider_link").isNotNull())
-    parts.append(_rows(orphans(cl, link_key(cl["provider_link"]), wh.organization, "link_key"),
+    parts.append(_rows(orphans(cl, link_key(cl["provider_link"]), known.organization, "link_key"),
                        "Q3", "Claim", "claim_id", "provider", F.col("provider_link"), NO_ORGANIZATION))
     return union_all(parts)
 
@@ -115,16 +119,20 @@ def clinical_links(wh) -> DataFrame:
                                 "encounter_id", "file_name") for df, t, i in tables])
 
 
-def quarantine_local_links(wh) -> DataFrame:
-    """Rule Q2: visit links to no known visit, and visits of no known patient."""
+def quarantine_local_links(wh, known=None) -> DataFrame:
+    """Rule Q2: visit links to no known visit, and visits of no known patient.
+
+    The records of ``wh`` are judged by the visits and patients of ``known``, by default its own.
+    """
+    known = known or wh
     links = clinical_links(wh).where(F.col("encounter_id").isNotNull())
-    lost_visits = orphans(links, links["encounter_id"], wh.encounter, "encounter_id")
+    lost_visits = orphans(links, links["encounter_id"], known.encounter, "encounter_id")
     visit_rows = lost_visits.select(
         F.lit("Q2").alias("rule_id"), "resource_type", "resource_id", "patient_id",
         F.lit("encounter").alias("field"), F.col("encounter_id").alias("original_value"),
         F.lit(NO_VISIT).alias("reason"), "file_name")
     enc = wh.encounter
-    lost_patients = orphans(enc, enc["patient_id"], wh.patient, "patient_id")
+    lost_patients = orphans(enc, enc["patient_id"], known.patient, "patient_id")
     patient_rows = _rows(lost_patients, "Q2", "Encounter", "encounter_id", "patient", F.col("patient_id"), NO_PATIENT)
     return visit_rows.unionByName(patient_rows)
 
@@ -145,8 +153,13 @@ def quarantine_required_fields(wh) -> DataFrame:
 def quarantine(wh) -> DataFrame:
     """Every broken rule, one row each."""
     wh.build(["silver_patient", "silver_encounter"] + CLINICAL_TABLES)
-    return union_all([quarantine_directory_links(wh), quarantine_local_links(wh),
-                      quarantine_required_fields(wh)]).select(*QUARANTINE_COLUMNS)
+    return issues(wh, wh)
+
+
+def issues(records, known) -> DataFrame:
+    """Every rule that ``records`` break, where links may lead to what is ``known``."""
+    return union_all([quarantine_directory_links(records, known), quarantine_local_links(records, known),
+                      quarantine_required_fields(records)]).select(*QUARANTINE_COLUMNS)
 
 
 def duplicate_resource_ids(entries: DataFrame) -> DataFrame:

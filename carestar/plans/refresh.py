@@ -28,22 +28,31 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _latest(spark: SparkSession, pointer: str) -> str | None:
-    """The newest entry of a pointer folder: lines ``<UTC time>\t<folder>``, never rewritten."""
+def read_lines(spark: SparkSession, pointer: str) -> list[str]:
+    """The lines of a pointer folder, a few for each load; none before the first."""
     try:
-        rows = spark.read.text(pointer)
+        return [row[0] for row in spark.read.text(pointer).collect()]
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
+            return []
         raise
-    row = rows.select(F.max("value")).first()
-    return row[0].split("\t", 1)[1] if row and row[0] else None
+
+
+def add_line(spark: SparkSession, pointer: str, line: str) -> None:
+    """Add a line to a pointer folder; earlier ones are never rewritten."""
+    spark.createDataFrame([(line,)], "value string").coalesce(1).write.mode("append").text(pointer)
+
+
+def _latest(spark: SparkSession, pointer: str) -> str | None:
+    """The newest folder of a pointer, whose lines are ``<UTC time>\t<folder>``."""
+    newest = max(read_lines(spark, pointer), default=None)
+    return newest.split("\t", 1)[1] if newest else None
 
 
 def _point(spark: SparkSession, pointer: str, folder: str) -> None:
     """Add an entry to a pointer folder; readers take the newest."""
     now = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%f")
-    spark.createDataFrame([(f"{now}\t{folder}",)], "value string").coalesce(1).write.mode("append").text(pointer)
+    add_line(spark, pointer, f"{now}\t{folder}")
 
 
 def published_version(spark: SparkSession, root: str) -> str | None:

@@ -84,6 +84,14 @@ class Warehouse:
         if bronze is not None:
             self._tables["bronze"] = bronze
 
+    def path(self, name: str) -> str:
+        """Where a table is stored."""
+        return f"{self.root}/{name}"
+
+    def hold(self, tables: dict[str, DataFrame]) -> None:
+        """Use tables that are stored elsewhere already."""
+        self._tables.update(tables)
+
     def _lock(self, name: str) -> threading.Lock:
         with self._guard:
             return self._locks.setdefault(name, threading.Lock())
@@ -91,7 +99,7 @@ class Warehouse:
     def _stored(self, name: str, build: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
         with self._lock(name):
             if name not in self._tables:
-                path = f"{self.root}/{name}"
+                path = self.path(name)
                 writer = build().write  # a new folder; nothing is replaced
                 if partition_by:
                     writer = writer.partitionBy(partition_by)

@@ -9,6 +9,7 @@ import time
 
 from pyspark.sql import functions as F
 
+from carestar.plans.changes import LoadedTables
 from carestar.plans.incremental import load_in_batches
 from carestar.plans.refresh import ingest_and_refresh, published_version, read_published
 from carestar.streaming.ingest import append_new_files, bronze_rows, file_rows_stream, ingest_new_files
@@ -99,7 +100,7 @@ def test_batches_load_incrementally_and_end_like_one_load(spark, scratch):
     batches = spark.createDataFrame([("Ann_Example_p1.json", 1), ("hospitalInformation1.json", 1),
                                      ("practitionerInformation1.json", 1), ("Bob_Example_p2.json", 2)],
                                     "name string, batch int")
-    out = load_in_batches(spark, file_rows(spark, files), batches, f"{scratch}/lake")
+    out, changes = load_in_batches(file_rows(spark, files), batches, f"{scratch}/lake")
     rows = rows_of(out, "batch", "new_files", "total_files", "published")
     assert rows == [(1, 3, 3, True), (2, 1, 4, True), (3, 1, 5, True)]
     # after the last batch the published tables equal those of one load of all files
@@ -107,10 +108,13 @@ def test_batches_load_incrementally_and_end_like_one_load(spark, scratch):
 
     once = Warehouse(spark, file_rows=file_rows(spark, files))
     for table in ["silver_entries", "silver_patient", "gold_fact_encounter", "gold_dim_patient", "quarantine"]:
-        stored = read_published(spark, f"{scratch}/lake", "entries" if table == "silver_entries" else table)
+        stored = LoadedTables(spark, f"{scratch}/lake/tables").published("entries" if table == "silver_entries" else table)
         direct = once.entries if table == "silver_entries" else once.table(table)
         cols = [c for c in direct.columns if c not in ("resource", "ingest_ts")]
         assert rows_of(stored, *cols) == rows_of(direct, *cols), table
+    patients = changes.where("table_name = 'silver_patient'")
+    assert rows_of(patients, "batch", "rows_before", "rows_added", "rows_removed", "rows_after") == [
+        (1, 0, 1, 0, 1), (2, 1, 1, 0, 2), (3, 2, 1, 0, 3)]
 
 
 def test_stream_from_a_landing_folder_of_json_files(spark, scratch):
