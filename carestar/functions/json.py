@@ -10,14 +10,37 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def end_mark(text: Column) -> Column:
+    """A number put behind a document to see that the text ends with it; a text can't hold its own hash."""
+    return F.xxhash64(text).cast("string")
+
+
 def parse_document(text: Column) -> Column:
     """Parse JSON text once; invalid text, and documents repeating a key, give NULL.
 
-    The parser stops after the first document, so the text is parsed as a list
-    of one: anything but blanks behind the document makes it invalid.
+    The parser stops after the first document, so the text is parsed as the first
+    item of a list and must be followed by the second: anything but blanks behind the
+    document makes it invalid.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end_mark(text), F.lit("]")))
+    return F.when(F.try_variant_get(listed, "$[1]", "string") == end_mark(text), F.try_variant_get(listed, "$[0]", "variant"))
+
+
+def parse_large_bundle(text: Column) -> Column:
+    """The envelope of a bundle too large for one value, its records parsed one by one.
+
+    A struct of ``resourceType``, ``type`` and ``entry``, a list of variants; NULL where
+    :func:`parse_document` would give NULL.  Only repeated keys in parts of the envelope
+    other than its records are not noticed.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
+    whole = F.concat(F.lit('{"doc":'), text, F.lit(',"end":'), end_mark(text), F.lit("}"))
+    read = F.from_json(whole, "struct<doc: struct<resourceType: string, type: string, entry: array<string>>, end: string>")
+    records = F.transform(read["doc"]["entry"], lambda e: F.try_parse_json(F.coalesce(e, F.lit("null"))))
+    keys = F.json_object_keys(text)
+    unique = F.coalesce(F.size(keys) == F.size(F.array_distinct(keys)), F.lit(True))  # a document that is no object has no keys
+    valid = (read["end"] == end_mark(text)) & unique & F.coalesce(
+        F.forall(records, lambda r: r.isNotNull()), F.lit(True))
+    return F.when(valid, F.struct(read["doc"]["resourceType"].alias("resourceType"), read["doc"]["type"].alias("type"), records.alias("entry")))
 
 
 def field(doc: Column, path: str, dtype: str = "string") -> Column:

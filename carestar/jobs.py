@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.operators.compare import compare_counts
-from carestar.plans import measures, profile, quality, reports
+from carestar.plans import analyses, measures, profile, quality, reports
 from carestar.plans.entries import ENTRY_COLUMNS
 from carestar.plans.warehouse import open_warehouse, read_input
 from carestar.sources import landing
@@ -118,6 +118,11 @@ def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_warehouse(spark, data_dir).table("quarantine")
 
 
+def quarantine_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded files that give no records, with the reason; their text is stored with them."""
+    return open_warehouse(spark, data_dir).table("quarantine_files").drop("raw_text")
+
+
 def duplicate_resource_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_resource_ids(open_warehouse(spark, data_dir).entries)
 
@@ -231,12 +236,30 @@ def landing_completeness(spark: SparkSession, data_dir: str, batch: int = 1) ->
     return landing.missing_after_copy(planned, landed)
 
 
-def land_source_batch(spark: SparkSession, data_dir: str, batch: int = 1) -> DataFrame:
-    """What copying a batch does to each planned file: ``copied``, ``replaced`` or ``skipped``."""
+def land_source_batch(spark: SparkSession, data_dir: str, batch: int = 1, n: int = landing.DEFAULT_SAMPLE,
+                      later: int = landing.DEFAULT_LATER_BATCHES, source: str | None = None,
+                      landing_dir: str | None = None) -> DataFrame:
+    """Copy a batch into the landing folder; what happened to each file: ``copied``, ``replaced`` or ``skipped``.
+
+    ``source`` is a folder holding the listed objects, by default the place that the
+    listing names.  Files land in ``landing_dir``, a new work folder unless given.
+    """
+    from carestar.session import new_work_dir
+
     manifest = file_manifest(spark, data_dir)
-    planned = landing.batch_files(manifest, _batch_plan(spark, data_dir), batch)
-    plan = landing.plan_copy(planned, landing.landing_names(read_file_rows(spark, data_dir)))
-    return plan.select("name", "action")
+    defaults = (n, later) == (landing.DEFAULT_SAMPLE, landing.DEFAULT_LATER_BATCHES)
+    plan = _batch_plan(spark, data_dir) if defaults else landing.assign_batches(manifest, n, later)
+    planned = landing.batch_files(manifest, plan, batch)
+    if source:
+        held = landing.file_manifest(landing.list_source(spark, source)).select("name", F.col("path").alias("held"))
+        planned = planned.join(held, "name", "left").select("name", "size", F.coalesce("held", F.concat(F.lit(f"{source}/"), "name")).alias("path"))
+    landed = landing.landing_names(read_file_rows(spark, data_dir))
+    if planned.where(~landing.is_web(F.col("path"))).isEmpty():
+        return landing.plan_copy(planned, landed).select("name", "action")
+    if landing_dir is None:
+        landing_dir = new_work_dir(spark, "landing")
+        landing.make_folder(spark, landing_dir)
+    return landing.copy_batch(planned, landing_dir, landed).select("name", "action")
 
 # ---- dashboards -------------------------------------------------------------------------------
 
@@ -327,6 +350,35 @@ def measure_query(spark: SparkSession, data_dir: str) -> DataFrame:
         by=["visit_class", "age_band"], include={"visit_year": years}, exclude={"visit_class": ["Home health"]},
         top=("visits", 10))
 
+# ---- analyses -------------------------------------------------------------------------------
+
+
+def patient_year_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits, diagnoses, treatments, readings and claims of each patient and year."""
+    wh = open_warehouse(spark, data_dir)
+    return analyses.patient_year_activity({t: wh.table(t) for t, _ in analyses.ACTIVITY.values()}, wh.dim_patient)
+
+
+def inpatient_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every inpatient stay and whether the patient came back within 30 days."""
+    return analyses.inpatient_readmissions(open_warehouse(spark, data_dir).encounter)
+
+
+def co_occurring_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clinical conditions that occur together in the same patients."""
+    return analyses.co_occurring_conditions(open_warehouse(spark, data_dir).fact_condition)
+
+
+def landing_write_once_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files that were overwritten or delivered again."""
+    return analyses.landing_write_once_audit(read_file_rows(spark, data_dir), open_warehouse(spark, data_dir).bronze)
+
+
+def claims_against_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Institutional claims of each patient against the insurer's statements."""
+    wh = open_warehouse(spark, data_dir)
+    return analyses.claims_against_statements(wh.claim, wh.entries)
+
 # ---- streaming ingest, refresh, saved profile ------------------------------------------------
 
 FILE_TABLE_GLOB = "{bundle_files,directory_files}.parquet"

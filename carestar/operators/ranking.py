@@ -47,3 +47,25 @@ def global_position(df: DataFrame, order: list[Column], pos_col: str = "pos") ->
             .join(offsets, "_part")
             .withColumn(pos_col, (F.col("_offset") + local).cast("bigint"))
             .drop("_mid", "_part", "_offset"))
+
+
+def exact_median(df: DataFrame, column: str) -> float | None:
+    """The median of a numeric column, nulls left out; the mean of both middle values of an even count.
+
+    Rows are counted per value, the values are sorted over range partitions, and running
+    counts within each partition, on top of those of the partitions before it, show where the
+    middle lies.  Only that one or those two values reach the driver.
+    """
+    values = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+    ordered = cut(values.orderBy("value").withColumn("part", F.spark_partition_id()))
+    parts = ordered.groupBy("part").agg(F.sum("rows").alias("total"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumns({"before": F.coalesce(F.sum("total").over(earlier), F.lit(0)), "whole": F.sum("total").over(Window.partitionBy())})
+    upto = F.col("before") + F.sum("rows").over(Window.partitionBy("part").orderBy("value"))
+    # one row per partition: small by construction
+    placed = ordered.join(F.broadcast(parts.drop("total")), "part").select("value", "rows", "whole", upto.alias("upto"))
+    # positions count from 1; the middle is (whole + 1) div 2 and (whole + 2) div 2
+    holds = lambda place: (F.col("upto") - F.col("rows") < place) & (place <= F.col("upto"))
+    low, high = F.expr("(whole + 1) div 2"), F.expr("(whole + 2) div 2")
+    middle = [row[0] for row in placed.where(holds(low) | holds(high)).select("value").collect()]
+    return float(sum(middle)) / len(middle) if middle else None

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestar.functions.json import field, variant_at
+from carestar.sources.bronze import bundle_entries
 
 ENTRY_COLUMNS = ["file_name", "bundle_type", "entry_index", "full_url", "resource_type", "resource_id", "patient_id"]
 
@@ -17,7 +18,7 @@ def explode_entries(bronze: DataFrame) -> DataFrame:
     ``bundle_patient_id``), so records are tagged without a shuffle by file.
     Files whose ``entry`` is not an array give no rows.
     """
-    arr = field(F.col("bundle"), "$.entry", "array<variant>")
+    arr = bundle_entries(F.col("large_entry"))
     exploded = bronze.select(
         "file_name", "bundle_type", F.col("bundle_patient_id").alias("patient_id"),
         F.posexplode(arr).alias("entry_index", "entry"),

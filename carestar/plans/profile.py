@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestar.functions.json import field, has_key, text_value, variant_at
+from carestar.functions.json import field, has_key, has_value, text_value, variant_at
 from carestar.operators.joins import checked_broadcast
-from carestar.operators.ranking import top_n, top_n_per_group
+from carestar.operators.ranking import exact_median, top_n, top_n_per_group
 from carestar.plans.entries import of_type
 
 R = "resource"
@@ -45,11 +45,12 @@ def _res() -> Column:
 def profile_files(bronze: DataFrame) -> DataFrame:
     kb = F.col("file_size") / F.lit(1000.0)
     n = F.col("record_count")
+    size, records = exact_median(bronze, "file_size"), exact_median(bronze, "record_count")
     return bronze.agg(
         F.count(F.lit(1)).alias("files"),
         F.sum("file_size").cast("bigint").alias("total_bytes"),
-        F.min(kb).alias("kb_min"), F.median(kb).cast("double").alias("kb_median"), F.max(kb).alias("kb_max"),
-        F.min(n).alias("entries_min"), F.median(n).cast("double").alias("entries_median"),
+        F.min(kb).alias("kb_min"), (F.lit(size).cast("double") / 1000).alias("kb_median"), F.max(kb).alias("kb_max"),
+        F.min(n).alias("entries_min"), F.lit(records).cast("double").alias("entries_median"),
         F.max(n).alias("entries_max"), F.sum(n).cast("bigint").alias("entries_total"),
     )
 
@@ -160,7 +161,7 @@ def profile_value_types(bronze: DataFrame) -> DataFrame:
     file's records as JSON text, whose keys keep their written order.
     """
     doc = F.from_json(F.col("raw_text"), "struct<entry: array<struct<resource: string>>>")
-    res = (bronze.where(F.col("bundle").isNotNull())
+    res = (bronze.where("is_json")
            .select(F.explode(doc["entry"]).alias("e")).select(F.col("e.resource").alias("r"))
            .where(F.get_json_object("r", "$.resourceType") == F.lit("Observation")))
     keys = F.json_object_keys("r")
@@ -213,7 +214,7 @@ def profile_demographics(entries: DataFrame) -> DataFrame:
     return pats.groupBy(
         field(_res(), "$.gender").alias("gender"),
         field(_res(), "$.address[0].state").alias("state"),
-        has_key(_res(), "$.deceasedDateTime").alias("deceased"),
+        has_value(_res(), "$.deceasedDateTime").alias("deceased"),
     ).agg(F.count(F.lit(1)).alias("patients"), F.min(birth).alias("born_first"), F.max(birth).alias("born_last"))
 
 

@@ -162,6 +162,16 @@ def issues(records, known) -> DataFrame:
                       quarantine_required_fields(records)]).select(*QUARANTINE_COLUMNS)
 
 
+def quarantine_files(bronze: DataFrame) -> DataFrame:
+    """Rule Q1: loaded files that are no bundle or give no records, with their text and the first reason that applies."""
+    reason = (F.when(F.col("raw_text").rlike(r"^\s*$"), "empty file")
+              .when(~F.col("is_json"), "invalid JSON")
+              .when(~F.col("is_valid_bundle"), "not a Bundle")
+              .when(F.coalesce("record_count", F.lit(0)) == 0, "no records"))
+    return bronze.select("file_path", "file_name", "file_size", F.lit("Q1").alias("rule_id"), reason.alias("reason"), "raw_text").where(
+        "reason is not null")
+
+
 def duplicate_resource_ids(entries: DataFrame) -> DataFrame:
     return (entries.groupBy("resource_type", "resource_id").agg(F.count(F.lit(1)).alias("occurrences"))
             .where(F.col("occurrences") > 1))

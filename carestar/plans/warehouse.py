@@ -54,6 +54,7 @@ BUILDERS: dict[str, Callable[["Warehouse"], DataFrame]] = {
     "gold_pipeline_loads": lambda w: gold.gold_loads_per_minute(w.bronze),
     "references": lambda w: profile.extract_references(w.entries),
     "quarantine": lambda w: quality.quarantine(w),
+    "quarantine_files": lambda w: quality.quarantine_files(w.bronze),
     "reconciliation": lambda w: quality.reconciliation(w, w.table("quarantine")),
 }
 

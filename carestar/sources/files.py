@@ -7,6 +7,9 @@ rest of the pipeline only sees the rows.
 
 from __future__ import annotations
 
+from fnmatch import fnmatch
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,14 +38,40 @@ def read_file_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_whole_files(spark: SparkSession, landing_dir: str, glob: str = "*.json") -> DataFrame:
     """One row per file of a landing folder, text untouched, with its file metadata.
 
-    Zero-byte files and names starting with ``_`` or ``.`` are skipped by the
-    file source.
+    Names starting with ``_`` or ``.`` are skipped by the file source.
     """
     df = spark.read.option("pathGlobFilter", glob).text(landing_dir, wholetext=True)
-    return df.select(
+    texts = df.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_modification_time").alias("file_modified"),
         F.col("value").alias("raw_text"),
     )
+    return texts.unionByName(empty_files(spark, landing_dir, glob))
+
+
+def file_uri(path: str) -> str:
+    """A path as the file systems expect it: a plain absolute path, or a URI with everything but its scheme and
+    host percent-encoded.  ``path`` names its file as it is, accents, blanks, ``+`` and ``%`` included."""
+    scheme, found, rest = path.partition(":/")
+    return f"{scheme}:/{quote(rest)}" if found else f"file://{quote(path)}"
+
+
+def empty_files(spark: SparkSession, landing_dir: str, glob: str = "*.json") -> DataFrame:
+    """The files of a landing folder without a byte, which Spark's file sources leave out, as file rows."""
+    folder = file_uri(landing_dir.rstrip("/"))
+
+    def listed(batches):
+        import pyarrow as pa
+        import pyarrow.fs as pafs
+
+        for _ in batches:
+            system, path = pafs.FileSystem.from_uri(folder)
+            found = [(f"{folder}/{quote(f.base_name)}", quote(f.base_name), f.mtime) for f in system.get_file_info(pafs.FileSelector(path))
+                     if f.is_file and f.size == 0 and fnmatch(f.base_name, glob) and f.base_name[0] not in "_."]
+            yield pa.record_batch([pa.array([f[i] for f in found], kind) for i, kind in enumerate(
+                (pa.string(), pa.string(), pa.timestamp("us", "UTC")))], names=["file_path", "file_name", "file_modified"])
+
+    names = spark.range(1).coalesce(1).mapInArrow(listed, "file_path string, file_name string, file_modified timestamp")
+    return names.select("file_path", "file_name", F.lit(0).cast("bigint").alias("file_size"), "file_modified", F.lit("").alias("raw_text"))

@@ -9,15 +9,15 @@ distributed way; copying happens on executors, one task per group of files.
 from __future__ import annotations
 
 import math
-from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.functions.text import percent_decode
 from carestar.operators.joins import checked_broadcast
 from carestar.operators.ranking import global_position
 from carestar.operators.lineage import cut
+from carestar.sources.files import file_uri
 
 # Names of the two shared directory files start with these.
 REFERENCE_PREFIXES = ("hospitalInformation", "practitionerInformation")
@@ -112,13 +112,6 @@ def missing_after_copy(planned: DataFrame, landing: DataFrame) -> DataFrame:
     return planned.select("name").distinct().join(landing.select("name"), "name", "left_anti")
 
 
-def file_uri(path: str) -> str:
-    """A path as the file systems expect it: a plain absolute path, or a URI with everything but its scheme and
-    host percent-encoded.  ``path`` names its file as it is, accents, blanks, ``+`` and ``%`` included."""
-    scheme, found, rest = path.partition(":/")
-    return f"{scheme}:/{quote(rest)}" if found else f"file://{quote(path)}"
-
-
 def copy_files(plan: DataFrame, target_dir: str, files_per_task: int = 20) -> DataFrame:
     """Copy the ``copied`` and ``replaced`` files of a plan into ``target_dir``, byte for byte.
 
@@ -164,25 +157,43 @@ class IncompleteLanding(RuntimeError):
     """Planned files are missing from the landing folder after a copy."""
 
 
-def land_batch(spark: SparkSession, manifest: DataFrame, batches: DataFrame, batch: int, landing_dir: str,
-               files_per_task: int = 20) -> DataFrame:
-    """Copy one planned batch into ``landing_dir`` and verify it.
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder in whatever file system its path names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
+
+
+def is_web(path: Column) -> Column:
+    """Web addresses can be planned, but no file system reads them."""
+    return F.lower(path).rlike("^https?://")
 
-    Files already there with the source size are skipped; a file there with
-    another size is replaced; the rest are copied byte for byte on executors.
-    Raises :class:`IncompleteLanding` when a planned file is still absent.
-    Returns ``action, files`` counts of the run.
+
+def copy_batch(planned: DataFrame, landing_dir: str, landed: DataFrame | None = None, files_per_task: int = 20) -> DataFrame:
+    """Copy planned files (``name``, ``size``, ``path``) into ``landing_dir`` and verify that none is missing.
+
+    Files that ``landing_dir`` or ``landed`` (``name``, ``size``) holds with the source size are
+    skipped, those with another size replaced.  Web addresses are only planned.  Raises
+    :class:`IncompleteLanding` when a file that was to be copied is absent after it.
+    Returns the plan: ``name, size, path, action``.
     """
-    planned = batch_files(manifest, batches, batch)
+    spark = planned.sparkSession
 
-    def landed() -> DataFrame:
+    def there() -> DataFrame:
         listing = list_source(spark, landing_dir)
         return listing.select(F.col("object_name").alias("name"), F.col("object_size").alias("size"))
 
-    plan = cut(plan_copy(planned, landed()))
-    copy_files(plan, landing_dir, files_per_task).write.format("noop").mode("overwrite").save()
-    missing = missing_after_copy(planned, landed())
+    plan = cut(plan_copy(planned, there() if landed is None else there().unionByName(landed)))
+    todo = plan.where(~is_web(F.col("path")) & (F.col("action") != "skipped"))
+    copy_files(todo, landing_dir, files_per_task).write.format("noop").mode("overwrite").save()
+    missing = missing_after_copy(todo, there())
     if missing.limit(1).count():
         names = [r["name"] for r in missing.limit(20).collect()]
-        raise IncompleteLanding(f"batch {batch}: {missing.count()} planned files missing, e.g. {names}")
+        raise IncompleteLanding(f"{missing.count()} planned files missing, e.g. {names}")
+    return plan
+
+
+def land_batch(spark: SparkSession, manifest: DataFrame, batches: DataFrame, batch: int, landing_dir: str,
+               files_per_task: int = 20) -> DataFrame:
+    """Copy one planned batch into ``landing_dir`` with :func:`copy_batch`; ``action, files`` counts of the run."""
+    plan = copy_batch(batch_files(manifest, batches, batch), landing_dir, files_per_task=files_per_task)
     return plan.groupBy("action").agg(F.count(F.lit(1)).alias("files"))

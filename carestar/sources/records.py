@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestar.functions.json import end_mark
+
 RECORD_SCHEMA = "struct<entry: array<struct<fullUrl: string, resource: struct<resourceType: string>>>>"
 FOLDER_SCHEMA = "entry array<struct<fullUrl: string, resource: struct<resourceType: string>>>"
 
@@ -17,10 +19,11 @@ FOLDER_SCHEMA = "entry array<struct<fullUrl: string, resource: struct<resourceTy
 def scan_json_records(files: DataFrame) -> DataFrame:
     """One row per entry of each file that is a JSON object with an ``entry`` array:
     ``file_name, full_url, resource_type``."""
-    # Read as a list of one, so that text behind the document makes it invalid.
-    listed = F.from_json(F.concat(F.lit("["), F.col("raw_text"), F.lit("]")), f"array<{RECORD_SCHEMA}>", {"mode": "PERMISSIVE"})
-    return (files.select("file_name", listed.alias("docs")).where(F.size("docs") == 1)
-            .select("file_name", F.explode(F.get("docs", F.lit(0))["entry"]).alias("e"))
+    # The number behind the document shows that the text ends with it.
+    text = F.col("raw_text")
+    whole = F.concat(F.lit('{"doc":'), text, F.lit(',"end":'), end_mark(text), F.lit("}"))
+    read = files.select("file_name", end_mark(text).alias("end"), F.from_json(whole, f"struct<doc: {RECORD_SCHEMA}, end: string>").alias("read"))
+    return (read.where(F.col("read.end") == F.col("end")).select("file_name", F.explode("read.doc.entry").alias("e"))
             .select("file_name", F.col("e.fullUrl").alias("full_url"),
                     F.col("e.resource.resourceType").alias("resource_type")))
 

@@ -10,6 +10,7 @@ again; overwritten versions of a seen path are ignored.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import logging
 import uuid
 
@@ -63,14 +64,14 @@ def landed_files_stream(spark: SparkSession, landing_dir: str, glob: str = "*.js
     )
 
 
-def finished_loads(spark: SparkSession, bronze_dir: str, load_id: int | None = None) -> list[str]:
-    """Folders of the loads, or of one load, that were written to the end.
+def finished_loads(spark: SparkSession, bronze_dir: str, load_id: int | None = None, source: str = "") -> list[str]:
+    """Folders of the loads, or of one load or source, that were written to the end.
 
     Each attempt at a load writes a folder of its own, and Spark marks it when
     the last file is in place.  What an interrupted attempt left is never read.
     """
     load = "*" if load_id is None else load_id
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{bronze_dir}/load_id={load}/attempt=*/_SUCCESS")
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{bronze_dir}/load_id={load}/attempt={source}*/_SUCCESS")
     found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
     return [f.getPath().getParent().toString() for f in found]
 
@@ -81,18 +82,24 @@ def read_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame | None:
     return spark.read.option("basePath", bronze_dir).parquet(*folders).drop("attempt") if folders else None
 
 
-def append_new_files(batch: DataFrame, bronze_dir: str, load_id: int) -> None:
+def append_new_files(batch: DataFrame, bronze_dir: str, load_id: int | None = None, source: str = "a") -> None:
     """Append the file rows of one load to bronze, skipping paths loaded before.
 
+    A load is known by its ``load_id`` or, if it has none, by its ``source``; it then gets
+    the next free number.
+
     This is the body of every micro-batch, and can be called directly to load
     a batch of file rows.  A load writes into its own folder; when a restart
     runs a load that was finished, nothing is written again, and one that was
     interrupted is written anew beside its remains.  Nothing is ever deleted.
     """
     spark = batch.sparkSession
-    if finished_loads(spark, bronze_dir, load_id):
+    if finished_loads(spark, bronze_dir, load_id, source):
         return  # this load was finished before a restart; loading it again would duplicate it
-    out = f"{bronze_dir}/load_id={load_id}/attempt=a{uuid.uuid4().hex}"
+    if load_id is None:
+        taken = [int(folder.split("/load_id=")[1].split("/")[0]) for folder in finished_loads(spark, bronze_dir)]
+        load_id = max(taken, default=-1) + 1
+    out = f"{bronze_dir}/load_id={load_id}/attempt={source}{uuid.uuid4().hex}"
     fresh = loaded_files(spread(batch))
     existing = read_bronze(spark, bronze_dir)
     if existing is not None:
@@ -114,9 +121,11 @@ def append_new_files(batch: DataFrame, bronze_dir: str, load_id: int) -> None:
     log.warning("bronze load %s: %s files, %s fail is_valid_bundle", load_id, stats["files"], stats["not_bundles"])
 
 
-def _append_batch(bronze_dir: str):
+def _append_batch(bronze_dir: str, checkpoint_dir: str):
+    """The step of a stream; a stream is known by the id in its checkpoint, whose batches count from 0."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        append_new_files(batch, bronze_dir, batch_id)
+        stream = json.loads(batch.sparkSession.read.text(f"{checkpoint_dir}/metadata").first()[0])["id"]
+        append_new_files(batch, bronze_dir, source=f"{stream}-{batch_id}-")
     return process
 
 
@@ -127,7 +136,7 @@ def ingest_new_files(stream: DataFrame, bronze_dir: str, checkpoint_dir: str, wa
     top-level type is not ``Bundle``) to ``<bronze_dir>_warnings``.
     """
     configure(stream.sparkSession)
-    query = (stream.writeStream.foreachBatch(_append_batch(bronze_dir))
+    query = (stream.writeStream.foreachBatch(_append_batch(bronze_dir, checkpoint_dir))
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     if wait:

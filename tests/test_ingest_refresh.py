@@ -165,3 +165,12 @@ def test_an_interrupted_load_is_written_anew(spark, scratch):
     append_new_files(files, bronze, 0)
     append_new_files(files, bronze, 0)
     assert rows_of(bronze_rows(spark, bronze), "file_name") == [(f"F_{i}_x.json",) for i in range(3)]
+
+
+def test_a_new_checkpoint_over_an_old_bronze_loses_no_files(spark, scratch):
+    feed, root = f"{scratch}/feed", f"{scratch}/lake"
+    _land(spark, feed, [("A_B_1.json", bundle([fhir.patient("p1")]))], 1)
+    _ingest(spark, feed, root)
+    _land(spark, feed, [("C_D_2.json", bundle([fhir.patient("p2")]))], 2)
+    ingest_new_files(file_rows_stream(spark, feed, "part=*/*.parquet"), f"{root}/bronze", f"{root}/another")
+    assert rows_of(bronze_rows(spark, f"{root}/bronze"), "file_name", "load_id") == [("A_B_1.json", 0), ("C_D_2.json", 1)]

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from urllib.parse import quote
 
 import pytest
 
+from carestar import jobs
 from carestar.sources import landing
-from tests.conftest import rows_of
+from tests.conftest import T0, file_rows, rows_of
 
 OBJ = "object_name string, object_size bigint, object_path string, last_modified timestamp"
 T = dt.datetime(2022, 12, 17)
@@ -114,3 +116,29 @@ def test_land_batch_copies_verifies_and_reports(spark, scratch):
     again = {r["action"]: r["files"] for r in landing.land_batch(spark, manifest, batches, 1, target).collect()}
     assert again == {"skipped": 2}
     assert sorted(os.listdir(target)) == sorted(r["name"] for r in batches.where("batch = 1").collect())
+
+
+def test_batch_job_copies_from_a_source_folder(spark, scratch):
+    # made-up listing and landing folder: one file is landed with its size, one with another
+    names = ["A B_1.json", "C_D_2.json", "É_F_3.json"]
+    source, target, data = f"{scratch}/source", f"{scratch}/landing", f"{scratch}/data"
+    os.makedirs(source)
+    os.makedirs(target)
+    for i, name in enumerate(names):
+        with open(f"{source}/{name}", "w") as fh:
+            fh.write("{}" * (i + 1))
+    listed = [(quote(n), 2 * (i + 1), f"https://example.org/{quote(n)}", T0) for i, n in enumerate(names)]
+    spark.createDataFrame(listed, "object_name string, object_size long, object_path string, last_modified timestamp").write.parquet(
+        f"{data}/source_objects.parquet")
+    file_rows(spark, [(quote(names[0]), "{}")]).write.parquet(f"{data}/bundle_files.parquet")
+    file_rows(spark, [(quote(names[1]), "old text")]).write.parquet(f"{data}/directory_files.parquet")
+    expected = [(names[0], "skipped"), (names[1], "replaced"), (names[2], "copied")]
+    assert rows_of(jobs.land_source_batch(spark, data), "name", "action") == expected  # a web source is planned only
+    assert rows_of(jobs.land_source_batch(spark, data, source=source, landing_dir=target), "name", "action") == expected
+    assert sorted(os.listdir(target)) == names[1:] and open(f"{target}/{names[2]}").read() == "{}" * 3
+    again = jobs.land_source_batch(spark, data, source=source, landing_dir=target)
+    assert {r["action"] for r in again.collect()} == {"skipped"}
+    os.rename(f"{target}/{names[2]}", f"{scratch}/moved")
+    os.rename(f"{source}/{names[2]}", f"{scratch}/gone")
+    with pytest.raises(Exception):
+        jobs.land_source_batch(spark, data, source=source, landing_dir=target)
