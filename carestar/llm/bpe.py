@@ -17,6 +17,8 @@ from __future__ import annotations
 import base64
 import gc
 import hashlib
+import re
+import struct
 from collections.abc import Iterable, Iterator
 from functools import cache, partial
 
@@ -31,6 +33,10 @@ from carestar.llm.tables import extended, packed, unpacked
 
 # The split pattern that belongs to the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The same for texts without uncommon characters, in terms of Python's own, faster expressions: up to U+00FF their
+# classes differ only in the separators U+001C to U+001F and in numbers that are no digits.
+COMMON_SPLIT = re.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+""")
+UNCOMMON = re.compile("[^\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-\xff]")
 # Entries of the tables of transitions and of known pieces before they start anew.
 TABLE, KNOWN = 200_000, 200_000
 # Bytes read before settled tokens are emitted.
@@ -154,17 +160,17 @@ class Transducer:
             self._restart()
         out: list[int] = []
         last: list[bytes] = []  # the last token of each prefix since the tokens in out
-        state, steps = 0, self._steps
-        for byte in piece:
-            key = state << 8 | byte
-            if (step := steps.get(key)) is None:
-                step = steps[key] = self._step(state, byte)
-            state, token = step
-            last.append(token)
-            if len(last) >= LOOKAHEAD:
+        state, known, add = 0, self._steps.get, last.append
+        for at in range(0, len(piece), LOOKAHEAD):
+            if last:
                 settled = self._settled(last, state)
                 out += self._behind(last, settled)
                 del last[:settled]
+            for byte in piece[at:at + LOOKAHEAD]:
+                key = state << 8 | byte
+                step = known(key) or self._steps.setdefault(key, self._step(state, byte))
+                state, token = step
+                add(token)
         return out + self._behind(last, len(last))
 
     def _settled(self, last: list[bytes], state: int) -> int:
@@ -190,7 +196,7 @@ class Transducer:
     def _piece(self, piece: str) -> bytes:
         data = piece.encode()
         whole = self.ranks.get(data)
-        ids = np.array([whole] if whole is not None else self.transduce(data), "<u4").tobytes()
+        ids = whole.to_bytes(4, "little") if whole is not None else struct.pack(f"<{len(found := self.transduce(data))}I", *found)
         if len(piece) <= 32:
             if len(self._pieces) >= KNOWN:
                 self._pieces.clear()
@@ -200,6 +206,8 @@ class Transducer:
     def encode(self, text: str, split: regex.Pattern) -> np.ndarray:
         """Token ids of a text, each match of ``split`` on its own."""
         known, new = self._pieces.get, self._piece
+        if split.pattern == SPLIT and not UNCOMMON.search(text):
+            split = COMMON_SPLIT
         pieces = split.findall(text) if len(text) < LONG_TEXT else (m.group() for m in split.finditer(text))
         return np.frombuffer(b"".join([known(p) or new(p) for p in pieces]), "<u4")
 

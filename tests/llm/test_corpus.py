@@ -245,3 +245,11 @@ def test_notices_within_longer_lines(spark):
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert repeats.remove_repeats(none).count() == simhash.near_duplicates(none).count() == quality.judge(none).count() == 0
+
+
+def test_common_split_finds_the_same_pieces():
+    rng, full = random.Random(1), regex.compile(bpe.SPLIT)
+    common = [chr(c) for c in range(256) if not bpe.UNCOMMON.search(chr(c))]
+    texts = ["".join(rng.choices([*common, *" '_  strevmd\n" * 9], k=30)) for _ in range(5000)] + [a + b for a in common for b in common]
+    assert all(full.findall(t) == bpe.COMMON_SPLIT.findall(t) for t in texts)
+    assert all(bpe.UNCOMMON.search(c) for c in "²½\x1f日Ā")
