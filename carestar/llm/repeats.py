@@ -12,16 +12,19 @@ merged suffix orders:
 3. A task splits its strings into shards, keeps the suffix order of each (the
    rows of its Burrows-Wheeler transform), and merges them: the interleave of
    the shards is right for a short prefix at first and is refined round by
-   round, each round doubling the prefix, by the block of the suffix that
-   starts where the known prefix ends.  A boundary that first appears in a
-   round bounds the common prefix there.  Blocks that are left at ``length``
-   bytes are the repeated intervals.  Suffixes alone in their block leave.
+   round, each round doubling the prefix.  A round walks the interleave once
+   and deals the suffix that starts one known prefix earlier to the next free
+   row of its block, so no suffixes are compared or sorted again.  A boundary
+   that first appears in a round bounds the common prefix there.  Blocks that
+   are left at ``length`` bytes are the repeated intervals.  Suffixes alone in
+   their block leave.
 4. The repeated windows go back to every place of their neighbourhood.
 
-An anchor with very many different neighbourhoods (the edge of a passage that a
-large part of the corpus shares) would put them all in one task.  Their windows
-are counted one by one instead, by their hash.  Such neighbourhoods mostly hold
-the same few repeats, which are then looked up as one list for the anchor.
+An anchor can have very many different neighbourhoods (at the edge of a passage
+that a large part of the corpus shares), too many for one task.  They are cut
+into pieces of fewer windows, which are filed under the longer string that all
+windows of the piece hold.  That deals them to many tasks, which merge them in
+the same way.  Pieces still crowded are cut again, at last to single windows.
 """
 
 from __future__ import annotations
@@ -44,13 +47,13 @@ BLOCK = 1 << 20
 # Bytes whose suffixes are merged at a time, and bytes of a shard.
 MERGE_BYTES = 2 << 20
 SHARD_BYTES = 1 << 19
-# An anchor with more different neighbourhoods than this is dealt out by window.
+# Strings under one anchor that a task merges at once; more are cut into pieces of a ``FINER``-th of the windows.
 CROWDED = 128
-# Repeated windows of an anchor that are looked up as one list, and neighbourhoods for which a list is sent once.
-LISTED, SHARE = 1 << 16, 256
+FINER = 8
 
 ANCHORS = "doc long, start int, windows int, anchor long, around long"
-STRINGS = "anchor long, around long, copies long, crowded boolean, bytes binary"
+STRINGS = "anchor long, around long, copies long, bytes binary"
+PIECES = STRINGS + ", part long, piece long, first int"
 MARKS = "anchor long, around long, first int, last int"
 
 
@@ -129,7 +132,7 @@ def _find_anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
 
 def _cut_strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The bytes of the listed neighbourhoods of each text."""
-    names = ["anchor", "around", "copies", "crowded"]
+    names = ["anchor", "around", "copies"]
     for batch in batches:
         data, offsets = _text_buffers(batch.column("text"))
         places = batch.column("places")
@@ -150,7 +153,7 @@ def repeated_starts(data: np.ndarray, offsets: np.ndarray, copies: np.ndarray, l
     """
     n = len(data)
     sizes = np.diff(offsets)
-    left = np.repeat(offsets[1:], sizes) - np.arange(n)
+    left = (np.repeat(offsets[1:], sizes) - np.arange(n)).astype(np.int32)
     weight = np.repeat(copies, sizes)
     prefix = np.zeros(n, np.uint64)
     words = _words64(data, ">")
@@ -162,27 +165,34 @@ def repeated_starts(data: np.ndarray, offsets: np.ndarray, copies: np.ndarray, l
     rows = np.concatenate([s[np.argsort(prefix[s])] for s in shards])
     rows = rows[np.argsort(prefix[rows], kind="stable")]
     keys = prefix[rows]
-    block = np.full(n, -1, np.int64)
-    while True:
-        if not len(rows):
-            return rows
-        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    new = np.append(True, keys[1:] != keys[:-1])[:len(rows)]
+    block = np.full(n, -1, np.int32)
+    while len(rows):
+        first = np.flatnonzero(new)
         size = np.diff(np.append(first, len(rows)))
         shared = np.repeat(np.add.reduceat(weight[rows], first) > 1, size)
         number = np.repeat(np.arange(len(first)), size)[shared]
         rows = rows[shared]
         if depth == length:
-            return rows
+            break
         block.fill(-1)
         block[rows] = number
         step = min(depth, length - depth)
         depth += step
-        rows = rows[left[rows] >= depth]
-        following = block[rows + step]
-        rows, following = rows[following >= 0], following[following >= 0]
-        keys = block[rows] * np.int64(n) + following
-        refined = np.argsort(keys)
-        rows, keys = rows[refined], keys[refined]
+        following = number[rows >= step]
+        rows = rows[rows >= step] - step
+        own = block[rows]
+        kept = np.flatnonzero((own >= 0) & (left[rows] >= depth))
+        kept = kept[_dealt(own[kept])]
+        rows, own, following = rows[kept], own[kept], following[kept]
+        new = np.append(True, (own[1:] != own[:-1]) | (following[1:] != following[:-1]))[:len(rows)]
+    return rows
+
+
+def _dealt(blocks: np.ndarray) -> np.ndarray:
+    """The order that deals rows to their blocks and keeps it within each: two counting passes of 16 bits."""
+    order = np.argsort(blocks.astype(np.uint16), kind="stable")
+    return order[np.argsort((blocks[order] >> 16).astype(np.uint16), kind="stable")]
 
 
 def _merge(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -235,62 +245,54 @@ def _merge_groups(table: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
         a = b
 
 
-def _window_hashes(string: bytes, length: int) -> np.ndarray:
-    n = len(string) - length + 1
-    return np.fromiter((xxhash.xxh3_64_intdigest(string[i:i + length]) for i in range(n)), np.uint64, n).view(np.int64)
+def _pieces(string: bytes, length: int, width: int) -> Iterator[tuple[int, int, int, bytes]]:
+    """Cut a string around one anchor into pieces of up to ``width`` windows.
+
+    Gives the hash of what all windows of the piece hold, the hash of the piece,
+    its first window and its bytes.  Windows are told apart by how far into them
+    the anchor lies, so equal windows of two strings are in pieces that hold the same.
+    """
+    grams = _gram_hashes(np.frombuffer(string, np.uint8, length))
+    anchor = int(np.argmin(grams & ~np.uint64(BLOCK * 2 - 1)))
+    last = len(string) - length
+    for part in range(anchor // width, (anchor - last) // width - 1, -1):
+        first, final = max(0, anchor - part * width - width + 1), min(last, anchor - part * width)
+        common = string[anchor - part * width:anchor - part * width - width + 1 + length]
+        piece = string[first:final + length]
+        yield xxhash.xxh3_64_intdigest(common, part), xxhash.xxh3_64_intdigest(piece), first, piece
 
 
-def _hash_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for one in range(0, batch.num_rows, 1000):
-            part = batch.slice(one, 1000)
-            hashes = [_window_hashes(s, length) for s in part.column("bytes").to_pylist()]
-            n = [len(h) for h in hashes]
-            yield pa.record_batch([*(pa.array(np.repeat(part.column(c).to_numpy(), n)) for c in ("anchor", "around", "copies")),
-                                   pa.array(np.concatenate([np.arange(k, dtype=np.int32) for k in n])),
-                                   pa.array(np.concatenate(hashes))],
-                                  names=["anchor", "around", "copies", "first", "window"])
-
-
-def _find_listed(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Runs of windows that are in the list of their anchor, which comes before its neighbourhoods."""
-    listed = np.empty(0, np.int64)
+def _cut_pieces(batches: Iterator[pa.RecordBatch], length: int, width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = []
-        for anchor, around, string, windows in zip(*(batch.column(c) for c in ("anchor", "around", "bytes", "windows"))):
-            if windows.is_valid:
-                listed = np.sort(windows.values.to_numpy())
-                continue
-            hashes = _window_hashes(string.as_py(), length)
-            here = listed[np.minimum(np.searchsorted(listed, hashes), len(listed) - 1)] == hashes
-            bounds = np.flatnonzero(np.diff(np.concatenate([[0], here, [0]])))
-            found += [(anchor.as_py(), around.as_py(), int(a), int(b) - 1) for a, b in bounds.reshape(-1, 2)]
-        columns = list(zip(*found)) or [[]] * 4
-        types = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
-        yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=["anchor", "around", "first", "last"])
-
-
-def _crowded_marks(strings: DataFrame, length: int) -> DataFrame:
-    """Repeated windows of neighbourhoods of crowded anchors."""
-    hashed = "anchor long, around long, copies long, first int, window long"
-    counted = strings.mapInArrow(partial(_hash_windows, length=length), hashed).groupBy("anchor", "window").agg(
-        F.sum("copies").alias("n"))
-    repeated = stored(counted.where("n > 1").select("anchor", "window"), "repeated-windows")
-    sizes = repeated.groupBy("anchor").count()
-    shares = strings.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / SHARE).alias("shares"))
-    few = stored(sizes.where(F.col("count") <= LISTED).join(shares, "anchor").select("anchor", "shares"), "listed-anchors")
-    lists = repeated.join(few, "anchor").groupBy("anchor", "shares").agg(F.collect_list("window").alias("windows")).select(
-        "anchor", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"),
-        F.lit(None).cast("long").alias("around"), F.lit(None).cast("binary").alias("bytes"), "windows")
-    looking = strings.join(few, "anchor").select(
-        "anchor", F.pmod("around", "shares").alias("share"), "around", "bytes", F.lit(None).cast("array<long>").alias("windows"))
-    listed = (lists.unionByName(looking).repartition("anchor", "share")
-              .sortWithinPartitions("anchor", "share", F.col("around").asc_nulls_first())
-              .mapInArrow(partial(_find_listed, length=length), MARKS))
-    many = sizes.where(F.col("count") > LISTED).select("anchor")
-    single = strings.join(many, "anchor").select(strings.columns).mapInArrow(partial(_hash_windows, length=length), hashed)
-    single = single.join(repeated, ["anchor", "window"]).select("anchor", "around", "first", F.col("first").alias("last"))
-    return listed.unionByName(single)
+        for at in range(0, batch.num_rows, 1000):
+            rows = batch.slice(at, 1000)
+            cut = [list(_pieces(s, length, width)) for s in rows.column("bytes").to_pylist()]
+            of = np.repeat(np.arange(len(cut)), [len(c) for c in cut])
+            part, piece, first, string = zip(*(p for c in cut for p in c))
+            yield pa.record_batch([*(rows.column(c).take(pa.array(of)) for c in ("anchor", "around", "copies")),
+                                   pa.array(string, pa.binary()), *(pa.array(np.array(h, np.uint64).view(np.int64)) for h in (part, piece)),
+                                   pa.array(first, pa.int32())],
+                                  names=["anchor", "around", "copies", "bytes", "part", "piece", "first"])
+
+
+def _repeated_windows(strings: DataFrame, length: int, width: int) -> DataFrame:
+    """Runs of repeated windows in stored strings of at most ``width`` windows, all different under their anchor."""
+    crowded = stored(strings.groupBy("anchor").count().where(F.col("count") > CROWDED).select("anchor"), "crowded-anchors")
+    marks = (strings.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
+             .mapInArrow(partial(_merge, length=length), MARKS))
+    if width == 1 or crowded.isEmpty():
+        return marks
+    width = -(-width // FINER)
+    pieces = stored(strings.join(crowded, "anchor").select(strings.columns)
+                    .mapInArrow(partial(_cut_pieces, length=length, width=width), PIECES), "pieces")
+    twice = stored(pieces.groupBy("part").agg(F.sum("copies").alias("n")).where("n > 1").select("part"), "parts-twice")
+    different = pieces.join(twice, "part").groupBy(F.col("part").alias("anchor"), F.col("piece").alias("around")).agg(
+        F.sum("copies").alias("copies"), F.first("bytes").alias("bytes"))
+    found = stored(_repeated_windows(stored(different, "different-pieces"), length, width)
+                   .select(F.col("anchor").alias("part"), F.col("around").alias("piece"), F.col("first").alias("a"), F.col("last").alias("b")),
+                   "repeated-pieces")
+    return marks.unionByName(pieces.join(found, ["part", "piece"]).select(
+        "anchor", "around", (F.col("first") + F.col("a")).alias("first"), (F.col("first") + F.col("b")).alias("last")))
 
 
 def _remove(batches: Iterator[pa.RecordBatch], text: str, length: int, as_text: bool) -> Iterator[pa.RecordBatch]:
@@ -341,17 +343,10 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     different = stored(places.groupBy("anchor", "around").agg(
         F.first("doc").alias("doc"), F.first("start").alias("start"), F.first("windows").alias("windows"),
         F.count(F.lit(1)).alias("copies")), "different-neighbourhoods")
-    crowded = stored(different.groupBy("anchor").count().where(F.col("count") > CROWDED)
-                     .select("anchor", F.lit(True).alias("crowded")), "crowded-anchors")
-    wanted = (different.join(crowded, "anchor", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False)))
-              .groupBy("doc").agg(F.collect_list(F.struct("anchor", "around", "copies", "crowded", "start", "windows"))
-                                  .alias("places")))
+    wanted = different.groupBy("doc").agg(F.collect_list(F.struct("anchor", "around", "copies", "start", "windows")).alias("places"))
     strings = stored(texts.dropDuplicates(["doc"]).join(wanted, "doc").select("text", "places")
                      .mapInArrow(partial(_cut_strings, length=length), STRINGS), "neighbourhoods")
-
-    merged = (strings.where("not crowded").repartition("anchor").sortWithinPartitions("anchor")
-              .mapInArrow(partial(_merge, length=length), MARKS))
-    marks = merged.unionByName(_crowded_marks(strings.where("crowded"), length))
+    marks = _repeated_windows(strings, length, length - GRAM + 1)
 
     found = (places.join(marks, ["anchor", "around"])
              .select("doc", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last"))

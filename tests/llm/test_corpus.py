@@ -60,7 +60,7 @@ def test_crowded_neighbourhoods_give_the_same_result(docs, monkeypatch):
     before = result()
     monkeypatch.setattr(repeats, "CROWDED", 1)
     assert result() == before
-    monkeypatch.setattr(repeats, "LISTED", 5)
+    monkeypatch.setattr(repeats, "FINER", 3)
     assert result() == before
 
 
