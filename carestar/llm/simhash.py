@@ -204,3 +204,17 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     named = rooted.join(groups, "root").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3,
+                      max_distance: int = 2) -> DataFrame:
+    """One row of ``docs`` for each near-duplicate group: the one with the smallest id.
+
+    Rows without an id come last.  Where one id has several texts in a group, one
+    of them stays; of rows that repeat both id and text, one stays.
+    """
+    key = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("name"), F.xxhash64(text).alias("text"))
+    rows = docs.select(key.alias("key"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    groups = near_duplicates(rows.select("key", F.col("row")[text].alias("text")), "key", "text", shingle, max_distance)
+    chosen = groups.select(F.col("component_id").alias("key")).distinct()
+    return rows.join(chosen, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
