@@ -7,7 +7,9 @@
 5. Tokens: every text is encoded to token ids and checked by decoding them.
 
 A stage takes the documents that the stage before it kept and the folder of the
-input tables, and returns documents; the last one returns their tokens.
+input tables, and returns documents; the last one returns their tokens.  Further
+columns pass through unchanged whatever their names, and an empty table gives an
+empty one.
 """
 
 from __future__ import annotations
@@ -21,22 +23,31 @@ from carestar.llm import bpe, language, mixing, repeats, simhash
 from carestar.llm.tables import read_table, stored
 
 
+def _apart(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns that a stage works on, and all others in one, so that added columns can't replace them."""
+    return docs.select(*used, F.struct(*[docs[c] for c in docs.columns if c not in used]).alias("others"))
+
+
 def identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language is recognised; null texts and texts without letters are not."""
+    """Documents whose language is recognised; null texts and texts without letters are not.
+
+    Repeated rows are judged alike.
+    """
     profiles = language.learn_profiles(docs.where(~language.held_out()))
-    return language.identify_language(docs, profiles).where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    found = language.identify_language(_apart(docs, "text"), profiles).where(F.col("lang_pred") != language.UNKNOWN)
+    return found.select("text", "others.*").select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates.  Documents without an id stay."""
-    groups = simhash.near_duplicates(docs, shingle=3, max_distance=2)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates, the one with the smallest id; repeated rows are duplicates too."""
+    return simhash.one_of_each_group(docs, shingle=3, max_distance=2)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the passages that occur twice; their length is counted anew."""
-    kept = repeats.remove_repeats(docs, length=200, as_text=True)
-    return kept.withColumns({"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}).select(docs.columns)
+    kept = repeats.remove_repeats(_apart(docs, "doc_id", "text"), length=200, as_text=True)
+    return kept.select("doc_id", F.col("kept").alias("text"), "others.*").withColumn(
+        "n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
