@@ -44,9 +44,9 @@ from carestar.llm.tables import extended, packed, stored, unpacked
 GRAM = 16
 # Window starts handled at a time; their positions fit the low bits of a hash.
 BLOCK = 1 << 20
-# Bytes whose suffixes are merged at a time, and bytes of a shard.
-MERGE_BYTES = 2 << 20
-SHARD_BYTES = 1 << 19
+# Bytes whose suffixes are merged at a time, few enough for a processor's cache, and bytes of a shard.
+MERGE_BYTES = 1 << 18
+SHARD_BYTES = 1 << 16
 # Strings under one anchor that a task merges at once; more are cut into pieces of a ``FINER``-th of the windows.
 CROWDED = 128
 FINER = 8
@@ -145,11 +145,12 @@ def _cut_strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
         yield pa.record_batch([*(flat.field(n) for n in names), strings], names=[*names, "bytes"])
 
 
-def repeated_starts(data: np.ndarray, offsets: np.ndarray, copies: np.ndarray, length: int,
+def repeated_starts(data: np.ndarray, offsets: np.ndarray, copies: np.ndarray, groups: np.ndarray, length: int,
                     shard_bytes: int = SHARD_BYTES) -> np.ndarray:
-    """Positions whose next ``length`` bytes also start elsewhere in the strings.
+    """Positions whose next ``length`` bytes also start elsewhere in the strings of their group.
 
-    ``offsets`` bounds the strings in ``data``; a string counts ``copies`` times.
+    ``offsets`` bounds the strings in ``data``; a string counts ``copies`` times
+    and belongs to the group that ``groups`` numbers.
     """
     n = len(data)
     sizes = np.diff(offsets)
@@ -164,8 +165,10 @@ def repeated_starts(data: np.ndarray, offsets: np.ndarray, copies: np.ndarray, l
     shards = np.split(rows, np.searchsorted(rows, np.arange(shard_bytes, n, shard_bytes)))
     rows = np.concatenate([s[np.argsort(prefix[s])] for s in shards])
     rows = rows[np.argsort(prefix[rows], kind="stable")]
-    keys = prefix[rows]
-    new = np.append(True, keys[1:] != keys[:-1])[:len(rows)]
+    group = np.repeat(groups, sizes)
+    rows = rows[_dealt(group[rows])]
+    keys, own = prefix[rows], group[rows]
+    new = np.append(True, (keys[1:] != keys[:-1]) | (own[1:] != own[:-1]))[:len(rows)]
     block = np.full(n, -1, np.int32)
     while len(rows):
         first = np.flatnonzero(new)
@@ -190,8 +193,10 @@ def repeated_starts(data: np.ndarray, offsets: np.ndarray, copies: np.ndarray, l
 
 
 def _dealt(blocks: np.ndarray) -> np.ndarray:
-    """The order that deals rows to their blocks and keeps it within each: two counting passes of 16 bits."""
+    """The order that deals rows to their blocks and keeps it within each: counting passes of 16 bits."""
     order = np.argsort(blocks.astype(np.uint16), kind="stable")
+    if not len(order) or blocks.max() < 1 << 16:
+        return order
     return order[np.argsort((blocks[order] >> 16).astype(np.uint16), kind="stable")]
 
 
@@ -232,7 +237,8 @@ def _merge_groups(table: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
         b = max(a + 1, int(np.searchsorted(offsets[heads], offsets[heads[a]] + MERGE_BYTES, "right")) - 1)
         lo, hi = heads[a], heads[b]
         bounds = offsets[lo:hi + 1] - offsets[lo]
-        found = np.sort(repeated_starts(data[offsets[lo]:offsets[hi]], bounds, copies[lo:hi], length))
+        groups = np.repeat(np.arange(b - a), np.diff(heads[a:b + 1]))
+        found = np.sort(repeated_starts(data[offsets[lo]:offsets[hi]], bounds, copies[lo:hi], groups, length))
         string = np.searchsorted(bounds, found, "right") - 1
         head = np.flatnonzero(np.append(True, (found[1:] != found[:-1] + 1) | (string[1:] != string[:-1]))
                               if len(found) else np.empty(0, bool))
