@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from carestar.plans.warehouse import Warehouse
+from carestar.sources.files import read_file_rows
 from carestar.sources.records import scan_json_records
 from tests import fhir
 from tests.conftest import T0, bundle, file_rows, rows_of
@@ -91,3 +92,10 @@ def test_landing_folder_scan_gives_the_same_rows(spark, scratch):
     folder = scan_json_folder(spark, scratch)
     assert rows_of(folder.groupBy("file_name").count(), "file_name", "count") == [
         ("A_B_1.json", 2), ("Jürg_C_2.json", 1)]
+
+
+def test_whole_files_are_read_a_few_at_a_time(spark, data_root):
+    session = spark.newSession()
+    read_file_rows(session, f"{data_root}/sf0.001")
+    large_file = 4 << 20
+    assert int(session.conf.get("spark.sql.parquet.columnarReaderBatchSize")) * large_file <= 256 << 20
