@@ -193,6 +193,13 @@ def test_top_k(spark):
     assert sorted(got) == expected
 
 
+def test_vectors_are_not_broadcast(spark, capsys):
+    frame = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(20)], "vec_id long, embedding array<double>")
+    search.top_k(frame, F.col("vec_id") % 10 == 0).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_quotes_link_replies(spark):
     # made-up mails
     rows = [("c", 0, "a", "Shall we meet?\nOn Monday."), ("c", 1, "b", "> Shall we meet?\n> On Monday.\nYes."),
