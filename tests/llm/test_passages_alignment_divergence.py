@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 from hashlib import sha256
 
+import numpy as np
 import pytest
 import sentencepiece
 import tokenizers
@@ -129,6 +130,15 @@ def test_aligned_tokens(spark, rows, tokenizer_files, monkeypatch):
     assert Counter(map(tuple, alignment.align_tokens(docs, *tokenizer_files).collect())) == Counter((i, ";".join(g)) for i, _, _, g, _ in expected)
 
 
+def test_blocks_are_passed_on_in_small_rows(monkeypatch):
+    monkeypatch.setattr(alignment, "ROW_PAIRS", 3)
+    links = [np.array(x, np.int64) for x in ([1, 4, 7], [], [4, 8, 9])]
+    batches = list(alignment._block(5, [{"doc_id": i, "groups_sha256": ""} for i in range(3)], links, [np.ones_like(x) for x in links]))
+    rows = [r for b in batches for r in b.to_pylist()]
+    assert [(r["doc"]["doc_id"], r["links"]) for r in rows if r["doc"]] == [(0, [0, 1, 2]), (1, []), (2, [1, 3, 4])]
+    assert [(r["place"], r["pairs"], r["held"]) for r in rows if not r["doc"]] == [(0, [1, 4, 7], [1, 2, 1]), (3, [8, 9], [1, 1])]
+
+
 def test_no_text_to_align(spark, tokenizer_files):
     assert alignment.link_figures(spark.createDataFrame([], "doc_id long, text string"), *tokenizer_files).count() == 0
     got = alignment.link_figures(spark.createDataFrame([(None, None), (1, "")], "doc_id long, text string"), *tokenizer_files).collect()
