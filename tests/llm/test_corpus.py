@@ -146,7 +146,7 @@ def test_languages(spark):
     assert language.identify_language(odd, {}).where("lang_pred = 'und'").count() == 5
 
 
-def test_base_figures_and_verdicts(docs, texts):
+def test_base_figures_and_verdicts(spark, docs, texts):
     def figures(text):
         words = regex.findall(r"[^\x20\x09-\x0D]+", text or "")
         windows = Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))
@@ -155,10 +155,23 @@ def test_base_figures_and_verdicts(docs, texts):
     rows = quality.judge(docs).collect()
     assert Counter((r["n_words"], r["word_chars"], r["n_repeat_words"]) for r in rows) == Counter(map(figures, texts))
     assert not any(r["kept"] and r["base_failed"] for r in rows)
-    grams, counts = np.unique(quality.gram_codes("abab cabba " * 20), return_counts=True)
-    model = quality.KneserNey(grams, counts)
-    history = quality.gram_codes("aba")[-1] * quality.SYMBOLS % quality.SYMBOLS ** quality.ORDER
-    assert abs(model.probability(history + np.arange(quality.SYMBOLS)).sum() - 1) < 1e-9
+    # every word follows every other, so the probabilities after each sum to one
+    pairs, counts = np.unique(quality.word_pairs(b"a a b a c b b c c a b a b".split())[1:], return_counts=True)
+    model = quality.pair_model(spark.createDataFrame(list(zip(pairs.tolist(), counts.tolist())), "pair long, count long"))
+    sums = model.groupBy(F.shiftright("pair", 32)).agg(F.sum(F.exp("seen"))).collect()
+    assert len(sums) == 3 and all(abs(r[1] - 1) < 1e-9 for r in sums)
+
+
+def test_shuffled_words_are_not_kept(spark):
+    # made-up prose of set phrases, and the same words out of order
+    rng = random.Random(3)
+    names = iter([f"w{i}" for i in range(2000)])
+    phrases = [[next(names) for _ in range(8)] for _ in range(200)]
+    prose = [[w for p in rng.sample(phrases, 12) for w in p] for _ in range(400)]
+    senseless = [rng.sample(words, len(words)) for words in prose[:20]]
+    rows = [(i, "en", " ".join(words)) for i, words in enumerate(prose + senseless)]
+    got = {r["doc_id"]: r["kept"] for r in quality.judge(spark.createDataFrame(rows, "doc_id long, lang string, text string")).collect()}
+    assert all(got[i] for i in range(400)) and not any(got[i] for i in range(400, 420))
 
 
 def test_mix_follows_weights_and_limits(spark, docs):
