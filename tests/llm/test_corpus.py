@@ -126,6 +126,22 @@ def test_tokens_equal_the_library_and_decode(spark, docs, texts):
         (len(w), sum(map(greedy, w))) for w in ((t or "").encode().split() for t in texts))
 
 
+def test_new_short_pieces_are_read_together(spark, monkeypatch):
+    ranks = bpe.read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    known = tiktoken.Encoding("own", pat_str=bpe.SPLIT, special_tokens={},
+                              mergeable_ranks={t: r for r, t in bpe.read_tokens(ranks).items()})
+    rng, alone = random.Random(2), []
+    texts = ["".join(rng.choices("aeinorstth  é日😀1.\n", k=rng.randrange(200))) for _ in range(400)]
+    single = bpe.Transducer.transduce
+    monkeypatch.setattr(bpe.Transducer, "transduce", lambda self, piece: alone.append(piece) or single(self, piece))
+    for limits in ({}, {"STATES": 500, "KNOWN": 300, "TOGETHER": 7, "LONG_TEXT": 1000}):  # small tables start anew many times
+        for name, value in limits.items():
+            monkeypatch.setattr(bpe, name, value)
+        found = bpe.Transducer(ranks).encode_all(texts, regex.compile(bpe.SPLIT))
+        assert [ids.tolist() for ids in found] == [known.encode_ordinary(t) for t in texts]
+        assert all(len(piece.decode()) > bpe.SHORT for piece in alone) or limits
+
+
 def test_streamed_bytes_give_whole_characters():
     data = "aé日😀".encode() + b"\xff" + "é".encode()
     for size in (1, 2, 3):
