@@ -94,3 +94,9 @@ def test_exact_median(spark):
         df = spark.createDataFrame([(v,) for v in values], "v int").repartition(3)
         kept = [v for v in values if v is not None]
         assert exact_median(df, "v") == (statistics.median(kept) if kept else None)
+
+
+def test_a_document_is_parsed_once(spark):
+    """Parsing is most of the work on a file, and each parse of a large one takes several times its size in memory."""
+    parsed = spark.range(1).select(parse_document(F.col("id").cast("string")))
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("parseJson(") == 1
