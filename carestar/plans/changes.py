@@ -23,12 +23,13 @@ from types import SimpleNamespace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carestar.functions.links import link_key
 from carestar.operators.lineage import cut
 from carestar.operators.rules import union_all
 from carestar.plans import gold, quality, silver
-from carestar.plans.entries import of_type
+from carestar.plans.entries import TYPE_FOLDER, of_type
 from carestar.plans.refresh import add_line, read_lines
 from carestar.plans.warehouse import GOLD_TABLES, SILVER_TABLES, Warehouse
 from carestar.session import configure
@@ -59,6 +60,8 @@ TABLES = ["entries", *SILVER_TABLES, "quarantine", *[t for t in GOLD_TABLES if t
 REPORTED = {"entries": "silver_entries", "gold_pipeline_records": "gold_records_per_type"}
 # Columns that only the stored rows have.
 HIDDEN = ("change_unit", "load")
+# Columns that are read from the names of folders.
+FOLDERS = (TYPE_FOLDER, "load", "attempt")
 REPORT = "table_name string, rows_before bigint, rows_added bigint, rows_removed bigint, rows_after bigint"
 
 
@@ -92,11 +95,17 @@ class LoadedTables:
         self.spark, self.root = configure(spark), root.rstrip("/")
         done = [json.loads(line) for line in read_lines(spark, f"{self.root}/_loads")]
         self.loads: dict[int, dict] = {d["load"]: d for d in sorted(done, key=lambda d: d["load"])}
+        self._prepared: dict[int, LoadWarehouse] = {}
+        self._schemas: dict[str, StructType] = {}
 
     # ---- reading ----------------------------------------------------------------
     def _read(self, name: str, parts: list[str]) -> DataFrame:
-        base = f"{self.root}/{name}"
-        return self.spark.read.option("basePath", base).parquet(*[f"{base}/{p}" for p in parts]).drop("attempt")
+        base, reader = f"{self.root}/{name}", self.spark.read
+        if name in self._schemas:  # else Spark starts a job to find it in the files
+            reader = reader.schema(self._schemas[name])
+        rows = reader.option("basePath", base).parquet(*[f"{base}/{p}" for p in parts])
+        self._schemas.setdefault(name, StructType([f for f in rows.schema if f.name not in FOLDERS]))
+        return rows.drop("attempt")
 
     def _current(self, name: str, parts: list[str]) -> DataFrame:
         """The rows of a table that hold after the loads with these parts."""
@@ -125,6 +134,18 @@ class LoadedTables:
         return self.rows(name, load)
 
     # ---- applying a load ----------------------------------------------------------
+    def prepare(self, load: int, bronze: DataFrame) -> None:
+        """Store what the files of a load give by themselves.
+
+        This reads no earlier load, so it can run in another thread while those are
+        applied.  :meth:`apply` does it for loads that were not prepared.
+        """
+        if load not in self.loads and load not in self._prepared:
+            new = LoadWarehouse(self.spark, bronze, self.root, load, f"a{uuid.uuid4().hex}")
+            new.entries
+            new.build(APPENDED)
+            self._prepared[load] = new
+
     def apply(self, load: int, bronze: DataFrame, all_bronze: DataFrame) -> DataFrame:
         """Bring every table up to date with the files of one more load.
 
@@ -135,8 +156,12 @@ class LoadedTables:
         if load not in self.loads:
             if self.loads and load < max(self.loads):
                 raise ValueError(f"load {load} comes after load {max(self.loads)}")
-            step = Step(self, LoadWarehouse(self.spark, bronze, self.root, load, f"a{uuid.uuid4().hex}"), load)
-            done = {"load": load, "part": step.new.part, "tables": step.run(), "published": step.passes(all_bronze)}
+            self.prepare(load, bronze)
+            step = Step(self, self._prepared.pop(load), load)
+            step.write_tables()
+            with ThreadPoolExecutor(max_workers=1) as pool:
+                passed = pool.submit(step.passes, all_bronze)
+                done = {"load": load, "part": step.new.part, "tables": step.report(), "published": passed.result()}
             add_line(self.spark, f"{self.root}/_loads", json.dumps(done))
             self.loads[load] = done
         rows = [(REPORTED.get(t, t), *counts) for t, counts in self.loads[load]["tables"].items()]
@@ -165,15 +190,18 @@ class Step:
         rows.withColumn("change_unit", UNITS[name]()).write.parquet(self.new.path(name))
         changed.select("change_unit").distinct().coalesce(1).write.parquet(self.new.path(f"{name}_units"))
 
-    def run(self) -> dict[str, list[int]]:
-        """Write every table; its rows before, added, removed and after."""
-        self.new.entries
-        self.new.build(APPENDED)
-        late = self.visits_of_late_directory()
-        self.write_visits(late)
-        self.write_visit_facts(late)
-        self.write_quarantine(late)
-        self.write_records_per_type()
+    def write_tables(self) -> None:
+        """Write the tables in which this load can change earlier rows."""
+        with ThreadPoolExecutor(max_workers=3) as pool:  # small jobs that do not read each other's tables
+            writes = [pool.submit(self.write_records_per_type)]
+            late = self.visits_of_late_directory()
+            self.write_visits(late)
+            writes += [pool.submit(self.write_visit_facts, late), pool.submit(self.write_quarantine, late)]
+            for write in writes:
+                write.result()
+
+    def report(self) -> dict[str, list[int]]:
+        """The rows of every table before, added, removed and after."""
         last = self.tables.loads[max(self.tables.loads)]["tables"] if self.earlier else {}
         had = [last.get(name, [0])[-1] for name in TABLES]
         with ThreadPoolExecutor(max_workers=8) as pool:  # one small job for each table
@@ -261,7 +289,9 @@ class Step:
         tables = {t: self.after(t) for t in ["entries", *SILVER_TABLES, "quarantine"]}
         checks = LoadWarehouse(self.new.spark, all_bronze, self.tables.root, self.load, self.new.part.partition("attempt=")[2])
         checks.hold(tables)
-        failed = quality.fail_rules(checks).where("not passed").limit(1).count()
-        quality.warn_rules(checks).write.parquet(checks.path("warn_rule_counts"))
-        gate = quality.publication_gate(checks.table("reconciliation"))
-        return gate.where("not passed").limit(1).count() == 0 and not failed
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            failed = pool.submit(lambda: quality.fail_rules(checks).where("not passed").limit(1).count())
+            warned = pool.submit(lambda: quality.warn_rules(checks).write.parquet(checks.path("warn_rule_counts")))
+            gate = quality.publication_gate(checks.table("reconciliation")).where("not passed").limit(1).count()
+            warned.result()
+            return gate == 0 and not failed.result()

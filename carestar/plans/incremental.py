@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from carestar.functions.text import percent_decode
@@ -32,19 +34,30 @@ def load_in_batches(file_rows: DataFrame, batches: DataFrame, root: str,
     """Load the files of each batch in turn into one bronze and update every table after each.
 
     Each load goes through the same append step as a stream micro-batch and reads only
-    its own files.  Returns the files and records of each load, and what every table
-    gained and lost by it.
+    its own files.  While the tables take in one load, the files of the next ones are
+    parsed.  Returns the files and records of each load, and what every table gained and
+    lost by it.
     """
     spark = file_rows.sparkSession
     tables, bronze_dir = LoadedTables(spark, f"{root}/tables"), f"{root}/bronze"
-    loads, changes = [], []
-    for batch in arrive(file_rows, batches, f"{root}/landing", unplanned_batch):
+
+    def parse(batch: int) -> tuple[DataFrame, Row]:
+        """Everything loaded up to a batch, and its files and records."""
         append_new_files(spark.read.parquet(f"{root}/landing/batch={batch}"), bronze_dir, batch)
-        bronze = bronze_rows(spark, bronze_dir)
-        changes.append(tables.apply(batch, bronze.where(F.col("load_id") == batch), bronze).select(F.lit(batch).alias("batch"), "*"))
-        size = bronze.groupBy().agg(
-            F.count_if(F.col("load_id") == batch), F.coalesce(F.sum(F.when(F.col("load_id") == batch, F.col("record_count"))), F.lit(0)),
-            F.count(F.lit(1)), F.coalesce(F.sum("record_count"), F.lit(0)))
-        loads.append((batch, *size.first(), tables.loads[batch]["published"]))
+        bronze, new = bronze_rows(spark, bronze_dir).where(F.col("load_id") <= batch), F.col("load_id") == batch
+        tables.prepare(batch, bronze.where(new))
+        return bronze, bronze.groupBy().agg(
+            F.count_if(new), F.coalesce(F.sum(F.when(new, F.col("record_count"))), F.lit(0)),
+            F.count(F.lit(1)), F.coalesce(F.sum("record_count"), F.lit(0))).first()
+
+    batches = arrive(file_rows, batches, f"{root}/landing", unplanned_batch)
+    loads, changes, ahead = [], [], ThreadPoolExecutor(max_workers=1)  # one thread, as a load skips the paths of earlier ones
+    try:
+        for batch, parsed in [(b, ahead.submit(parse, b)) for b in batches]:
+            bronze, size = parsed.result()
+            changes.append(tables.apply(batch, bronze.where(F.col("load_id") == batch), bronze).select(F.lit(batch).alias("batch"), "*"))
+            loads.append((batch, *size, tables.loads[batch]["published"]))
+    finally:
+        ahead.shutdown(cancel_futures=True)
     kinds = "batch int, new_files bigint, new_records bigint, total_files bigint, total_records bigint, published boolean"
     return spark.createDataFrame(loads, kinds), union_all(changes)

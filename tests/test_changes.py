@@ -67,6 +67,16 @@ def test_reported_changes(applied):
         before = after
 
 
+def test_loads_prepared_before_earlier_ones_are_applied(spark, applied, tmp_path):
+    root, _, reports = applied
+    tables = LoadedTables(spark, f"{tmp_path}/tables")
+    bronze = bronze_rows(spark, f"{root.removesuffix('/tables')}/bronze")
+    for load in range(1, len(LOADS) + 1):
+        tables.prepare(load, bronze.where(f"load_id = {load}"))
+    for load, report in enumerate(reports, 1):
+        assert tables.apply(load, None, bronze.where(f"load_id <= {load}")).collect() == report
+
+
 def test_a_finished_load_is_not_applied_again(spark, applied):
     root, _, reports = applied
     tables = LoadedTables(spark, root)
